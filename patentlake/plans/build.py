@@ -186,3 +186,29 @@ def build_selected_outputs(spark: SparkSession, root: str) -> DataFrame:
     from patentlake.runtime import work_dir
 
     return build_outputs(spark, root, work_dir(spark, "build-selected"), DEFAULT_SELECTION)
+
+
+# ----- reference SQL ------------------------------------------------------------------------
+
+
+def manifest_sql(names: list[str]) -> str:
+    """DuckDB SQL of the manifest: each output's name and the row count of its SQL."""
+    from patentlake.plans import outputs
+
+    sql_names = {
+        "assignee": "CLEAN_ASSIGNEE_SQL",
+        "inventor": "CLEAN_INVENTOR_SQL",
+        "application": "APPLICATION_DATES_SQL",
+        "patent_assignee": "PATENT_ASSIGNEE_LINKS_SQL",
+        "patent_inventor": "PATENT_INVENTOR_LINKS_SQL",
+    }
+    parts = [
+        f"SELECT '{n}' AS output, (SELECT count(*) FROM ("
+        f"{getattr(outputs, sql_names.get(n, n.upper() + '_SQL'))})) AS rows"
+        for n in names
+    ]
+    return " UNION ALL ".join(parts)
+
+
+BUILD_ALL_SQL = manifest_sql(OUTPUT_NAMES)
+BUILD_SELECTED_OUTPUTS_SQL = manifest_sql(DEFAULT_SELECTION)

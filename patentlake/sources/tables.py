@@ -9,8 +9,6 @@ sort before it, so no task ever has to see a whole table to number it.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +34,16 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
 
 SOURCE_TABLES = list(SOURCE_COLUMNS)
 
+# Source columns that are not text; staged text is cast to these types (invalid -> null).
+SOURCE_TYPES: dict[str, dict[str, str]] = {
+    "patent": {"num_claims": "bigint"},
+    "rawinventor": {"sequence": "bigint"},
+    "geo_location": {"latitude": "double", "longitude": "double"},
+    "uspatentcitation": {"sequence": "bigint"},
+    "cpc_current": {"sequence": "bigint"},
+    "cpc_lookup": {"id": "bigint", "level": "int"},
+}
+
 # Tables whose row position becomes an integer key.
 POSITIONED_TABLES = ("patent", "assignee", "inventor")
 
@@ -93,19 +101,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def typed(name: str, df: DataFrame) -> DataFrame:
+    """Cast the non-text source columns of ``df`` to their types where they are text."""
+    types = SOURCE_TYPES.get(name, {})
+    current = dict(df.dtypes)
+    casts = {
+        c: F.col(c).try_cast(t)
+        for c, t in types.items()
+        if c in current and current[c] == "string"
+    }
+    return df.withColumns(casts) if casts else df
+
+
 class Sources:
-    """Lazily loaded source tables under one root folder."""
+    """Source tables: read lazily from a root folder, or given as staged DataFrames."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {
+            name: typed(name, df) for name, df in (frames or {}).items()
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            if self.root is None:
+                raise KeyError(f"source table {name!r} was not staged")
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
-
-    @cached_property
-    def names(self) -> list[str]:
-        return list(SOURCE_TABLES)
