@@ -26,14 +26,15 @@ def is_blank_text(c: Column | str) -> Column:
 def organisation_key(c: Column | str) -> Column:
     """A matching key for organisation names.
 
-    Case is folded, punctuation becomes space, runs of white space collapse, and trailing
+    Case is folded, dots are dropped (``S.A.`` is ``sa``), other punctuation becomes
+    space, runs of white space collapse, and trailing
     legal-form words ("Inc", "Corp.", "GmbH", ...) are removed.  Accents are handled by
     grouping on the key under the accent- and case-insensitive ``UNICODE_CI_AI``
     collation, so ``Société`` and a decomposed ``Société`` fall together.
     """
     c = F.col(c) if isinstance(c, str) else c
     words = "|".join(LEGAL_FORM_WORDS)
-    key = F.lower(c)
+    key = F.regexp_replace(F.lower(c), r"\.", "")
     key = F.regexp_replace(key, r"[\p{Punct}]+", " ")
     key = F.regexp_replace(key, r"\s+", " ")
     key = F.trim(key)
