@@ -66,12 +66,16 @@ def manifest_path(out_root: str, name: str) -> str:
 
 
 def sorted_for_writing(name: str, df: DataFrame) -> DataFrame:
-    """Top-5 outputs are written sorted by their ranking column, descending."""
+    """Top-5 outputs are written sorted by their ranking column, descending.
+
+    A top-5 output holds at most five rows per class of a fixed lookup, so it is moved to
+    one partition and sorted there: one file, and no sampling pass of a global sort.
+    """
     if name not in TOP5_SORT:
         return df
     key = TOP5_SORT[name]
     ties = [F.col(c).asc_nulls_last() for c in _top5_ties(name)]
-    return df.orderBy(F.col(key).desc_nulls_last(), *ties)
+    return df.repartition(1).sortWithinPartitions(F.col(key).desc_nulls_last(), *ties)
 
 
 def _shared_tables(tables: PatentTables, names: list[str]) -> list[DataFrame]:
@@ -129,7 +133,7 @@ def build_outputs(
     out_root: str,
     names: Iterable[str] | None = None,
     resume: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 8,
     quarantine: bool = False,
 ) -> DataFrame:
     """Build and write the named outputs (all by default); return ``output, rows``.
