@@ -87,20 +87,6 @@ def with_row_position(df: DataFrame, name: str = ROW) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table, checking its required columns; add ``_row`` where keyed."""
-    df = spark.read.parquet(table_path(root, name))
-    required = SOURCE_COLUMNS.get(name, [])
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"source table {name!r} lacks required column(s): {', '.join(missing)}")
-    if name in POSITIONED_TABLES:
-        if ROW in df.columns:
-            return df
-        return with_row_position(df)
-    return df
-
-
 def typed(name: str, df: DataFrame) -> DataFrame:
     """Cast the non-text source columns of ``df`` to their types where they are text."""
     types = SOURCE_TYPES.get(name, {})
@@ -113,6 +99,18 @@ def typed(name: str, df: DataFrame) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one source table, checking its required columns; add ``_row`` where keyed."""
+    df = spark.read.parquet(table_path(root, name))
+    required = SOURCE_COLUMNS.get(name, [])
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"source table {name!r} lacks required column(s): {', '.join(missing)}")
+    if name in POSITIONED_TABLES and ROW not in df.columns:
+        df = with_row_position(df)
+    return typed(name, df)
+
+
 class Sources:
     """Source tables: read lazily from a root folder, or given as staged DataFrames."""
 
