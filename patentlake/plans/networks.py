@@ -155,6 +155,63 @@ def assignee_self_citations(spark: SparkSession, root: str) -> DataFrame:
     return build_assignee_self_citations(t.kept_citations, t.patent_utility_temp, t.assignee_links)
 
 
+def build_class_cooccurrence(patent_cpc3: DataFrame) -> DataFrame:
+    """``class_a < class_b`` subsection pairs sharing filed utility patents, with counts."""
+    members = patent_cpc3.select("pid", "class_id").distinct()
+    a = members.select("pid", F.col("class_id").alias("class_a"))
+    b = members.select("pid", F.col("class_id").alias("class_b"))
+    return (
+        a.join(b, "pid")
+        .where(F.col("class_a") < F.col("class_b"))
+        .groupBy("class_a", "class_b")
+        .agg(F.count(F.lit(1)).alias("patents"))
+    )
+
+
+def class_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of subsection classes assigned together on patents: a class graph."""
+    return build_class_cooccurrence(PatentTables.at(spark, root).patent_cpc_level(3))
+
+
+def build_assignee_citation_flows(
+    kept: DataFrame, patent_utility_temp: DataFrame, assignee_links: DataFrame
+) -> DataFrame:
+    """Citation rows from one organisation's utility patents to another's.
+
+    ``citing_asg_id, cited_asg_id, citations``: each kept citation row between two utility
+    patents counts once for every pair of distinct owners of the citing and the cited
+    patent; equal ids are self-citations.  Rows are counted per patent pair first, so a
+    much-cited patent reaches the owner joins as one row per citing patent.
+    """
+    numbers = patent_utility_temp.select("patent_no", "pid")
+    pairs = (
+        kept.select("citing", "cited")
+        .join(numbers.select(F.col("patent_no").alias("citing"), F.col("pid").alias("citing_pid")), "citing")
+        .join(numbers.select(F.col("patent_no").alias("cited"), F.col("pid").alias("cited_pid")), "cited")
+        .groupBy("citing_pid", "cited_pid")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    owners = assignee_links.select("pid", "asg_id").distinct()
+    by_citing_owner = (
+        pairs.join(owners.select(F.col("pid").alias("citing_pid"), F.col("asg_id").alias("citing_asg_id")), "citing_pid")
+        .groupBy("citing_asg_id", "cited_pid")
+        .agg(F.sum("n").alias("n"))
+    )
+    return (
+        by_citing_owner.join(
+            owners.select(F.col("pid").alias("cited_pid"), F.col("asg_id").alias("cited_asg_id")), "cited_pid"
+        )
+        .groupBy("citing_asg_id", "cited_asg_id")
+        .agg(F.sum("n").cast("long").alias("citations"))
+    )
+
+
+def assignee_citation_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted organisation citation graph: who cites whose patents, and how often."""
+    t = PatentTables.at(spark, root)
+    return build_assignee_citation_flows(t.kept_citations, t.patent_utility_temp, t.assignee_links)
+
+
 # ----- reference SQL ------------------------------------------------------------------------
 
 KEPT_CITATIONS_CTE_SQL = f"""
@@ -202,3 +259,15 @@ SELECT cited_pid AS pid, count(*) AS citations,
          WHERE o1.pid = X.citing_pid AND o2.pid = X.cited_pid) THEN 1 ELSE 0 END) AS BIGINT)
          AS self_citations
 FROM X GROUP BY cited_pid"""
+
+CLASS_COOCCURRENCE_SQL = f"""{BUILD_CTES_SQL},
+M AS (SELECT DISTINCT pid, class_id FROM PC3)
+SELECT a.class_id AS class_a, b.class_id AS class_b, count(*) AS patents
+FROM M a JOIN M b ON a.pid = b.pid AND a.class_id < b.class_id GROUP BY a.class_id, b.class_id"""
+
+ASSIGNEE_CITATION_FLOWS_SQL = f"""{BUILD_CTES_SQL},{KEPT_CITATIONS_CTE_SQL},
+O AS (SELECT DISTINCT pid, asg_id FROM PAL)
+SELECT oa.asg_id AS citing_asg_id, ob.asg_id AS cited_asg_id, count(*) AS citations
+FROM K JOIN T a ON a.patent_no = K.citing JOIN T b ON b.patent_no = K.cited
+JOIN O oa ON oa.pid = a.pid JOIN O ob ON ob.pid = b.pid
+GROUP BY oa.asg_id, ob.asg_id"""

@@ -13,6 +13,8 @@ CASES = [
     "citing_cited_class_flows",
     "forward_citations_5y",
     "assignee_self_citations",
+    "class_cooccurrence",
+    "assignee_citation_flows",
 ]
 
 
