@@ -2,14 +2,15 @@
 
 Layout under the output folder::
 
-    <out>/<name>/             the output, TSV part files plus Spark's _SUCCESS marker
-    <out>/_manifest/<name>/   one JSON record {output, rows}, written after the output
+    <out>/<name>/             the output: TSV part files, Spark's _SUCCESS marker, and
+                              _rows.json {"output": name, "rows": n} written after commit
     <out>/_quarantine/dangling_links/   links the resolved link tables drop (optional)
 
-An output is *complete* when both its folder and its manifest record carry ``_SUCCESS``.
-A stopped build leaves, at worst, an output without marker or without record; resuming
-rebuilds exactly those (Spark's overwrite mode replaces the partial folder), keeps the
-complete ones, and changes nothing once everything is complete.
+An output is *complete* when its folder holds both ``_SUCCESS`` and ``_rows.json``.  Spark's
+overwrite mode clears the folder before a write, so a marker never outlives the data it
+describes.  A stopped build leaves, at worst, a folder without one of the markers; resuming
+rebuilds exactly those outputs, keeps the complete ones, and changes nothing once
+everything is complete.  Readers of the text ignore files whose names start with ``_``.
 
 Row counts come from an ``Observation`` on the write itself, so no output is read twice.
 Shared intermediates (filed patents, resolved links, class tables, counts) are persisted
@@ -18,8 +19,9 @@ once per build and materialised before the outputs are written concurrently.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,8 +63,8 @@ def output_path(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/{name}"
 
 
-def manifest_path(out_root: str, name: str) -> str:
-    return f"{out_root.rstrip('/')}/_manifest/{name}"
+def rows_marker_path(out_root: str, name: str) -> str:
+    return f"{output_path(out_root, name)}/_rows.json"
 
 
 def sorted_for_writing(name: str, df: DataFrame) -> DataFrame:
@@ -78,52 +80,60 @@ def sorted_for_writing(name: str, df: DataFrame) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(F.col(key).desc_nulls_last(), *ties)
 
 
-def _shared_tables(tables: PatentTables, names: list[str]) -> list[DataFrame]:
-    """Intermediates that feed more than one requested output."""
+def _shared_tables(tables: PatentTables, names: list[str]) -> list[list[DataFrame]]:
+    """Intermediates that feed more than one requested output, in dependency layers.
+
+    Each layer only depends on earlier layers, so materialising layer by layer computes
+    every shared table once even when a layer is materialised concurrently.
+    """
     wanted = set(names)
-    shared = []
+    first, second, third, fourth = [], [], [], []
     if wanted - {"assignee", "inventor", "patent_abstract", "application", "patn_citation",
                  "patent_utility_temp"}:
-        shared += [tables.patent_utility_temp, tables.patent_utility]
+        first.append(tables.patent_utility_temp)
+        second.append(tables.patent_utility)
     if any("assignee" in n for n in wanted - {"assignee"}):
-        shared.append(tables.assignee_links)
+        second.append(tables.assignee_links)
     if any("inventor" in n for n in wanted - {"inventor"}):
-        shared.append(tables.inventor_links)
+        second.append(tables.inventor_links)
     if any("country" in n for n in wanted):
-        shared.append(tables.patent_extra_info)
+        third.append(tables.patent_extra_info)
     for level in (3, 4):
         if any(n.startswith(f"cpc{level}_") for n in wanted):
-            shared.append(tables.class_patents(level))
-        if f"cpc{level}_assignee_cnts" in wanted and f"cpc{level}_assignee_cnts_top5" in wanted:
-            shared.append(tables.assignee_counts(level))
-        if f"cpc{level}_inventor_cnts" in wanted and f"cpc{level}_inventor_cnts_top5" in wanted:
-            shared.append(tables.inventor_counts(level))
-        if f"cpc{level}_country_cnts" in wanted and f"cpc{level}_country_cnts_top5" in wanted:
-            shared.append(tables.country_counts(level))
-    return shared
+            third.append(tables.class_patents(level))
+        for kind, counts in (("assignee", tables.assignee_counts),
+                             ("inventor", tables.inventor_counts),
+                             ("country", tables.country_counts)):
+            if {f"cpc{level}_{kind}_cnts", f"cpc{level}_{kind}_cnts_top5"} <= wanted:
+                fourth.append(counts(level))
+    return [layer for layer in (first, second, third, fourth) if layer]
 
 
 def read_manifest_rows(spark: SparkSession, out_root: str, name: str) -> int | None:
     """The recorded row count of a complete output, else ``None``."""
-    if not (
-        storage.is_complete(spark, output_path(out_root, name))
-        and storage.is_complete(spark, manifest_path(out_root, name))
-    ):
+    if not storage.is_complete(spark, output_path(out_root, name)):
         return None
-    rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(out_root, name)).collect()
-    return int(rows[0]["rows"]) if rows else None
+    text = storage.read_text(spark, rows_marker_path(out_root, name))
+    if not text:
+        return None
+    try:
+        record = json.loads(text)
+    except ValueError:
+        return None
+    return int(record["rows"]) if record.get("output") == name else None
 
 
 def write_output(spark: SparkSession, tables: PatentTables, name: str, out_root: str) -> int:
-    """Write one output and then its manifest record; return its row count."""
+    """Write one output, then its row-count marker; return its row count."""
     observed = Observation(f"rows_{name}")
     df = sorted_for_writing(name, tables.output(name)).observe(
         observed, F.count(F.lit(1)).alias("rows")
     )
     write_tsv(df, output_path(out_root, name))
     rows = int(observed.get["rows"])
-    record = spark.createDataFrame([(name, rows)], MANIFEST_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(manifest_path(out_root, name))
+    storage.write_new_text(
+        spark, rows_marker_path(out_root, name), json.dumps({"output": name, "rows": rows})
+    )
     return rows
 
 
@@ -151,12 +161,14 @@ def build_outputs(
             todo.append(name)
         else:
             counts[name] = rows
-    shared = _shared_tables(tables, todo) if todo else []
+    layers = _shared_tables(tables, todo) if todo else []
+    shared = [df for layer in layers for df in layer]
     try:
         for df in shared:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda df: df.count(), shared))
+            for layer in layers:
+                list(pool.map(lambda df: df.count(), layer))
             results = pool.map(lambda n: (n, write_output(spark, tables, n, out_root)), todo)
             counts.update(dict(results))
         if quarantine:
