@@ -76,7 +76,7 @@ def pagerank(
     dst: str = "dst",
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 3,
     max_iterations: int = 2000,
 ) -> DataFrame:
     """PageRank over distinct directed edges without self-loops: ``node, rank``.
@@ -85,6 +85,11 @@ def pagerank(
     rank held by nodes without out-edges; ranks sum to 1.  Power iteration from the uniform
     vector stops when the L1 change of one round is below ``tolerance``; the distance to
     the exact solution is then below ``tolerance * d / (1 - d)``.
+
+    The weighted edge table is hash-partitioned by source once and cached, so each
+    round shuffles only the rank vector (one row per node) and the partially aggregated
+    contributions - never the edges.  A round's plan refers to the previous ranks once, so
+    plans grow linearly between checkpoints, which come every ``checkpoint_every`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -94,41 +99,45 @@ def pagerank(
         .distinct()
     )
     out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Persisted rather than checkpointed: the cache keeps the hash partitioning by source,
+    # and a lost block is recomputed from a short lineage (one scan, one aggregation).
     weighted = (
         e.join(out_degree, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .checkpoint()
+        .repartition("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     nodes = (
         weighted.select(F.col("src").alias("node"))
         .unionByName(weighted.select(F.col("dst").alias("node")))
         .distinct()
         .join(out_degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.col("has_out").isNull().alias("dangling"))
+        .select("node", F.col("has_out").isNull().alias("dangling"), F.lit(0.0).alias("c"))
         .checkpoint()
     )
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("dangling").cast("long")).alias("d")).first()
     n = int(stats["n"])
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+        return nodes.select("node", F.col("c").alias("rank"))
+    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = float(stats["d"] or 0) / n
     base = (1.0 - damping) / n
-    iteration = 0
-    while True:
-        iteration += 1
-        incoming = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+    for iteration in range(1, max_iterations + 1):
+        # Above the broadcast threshold the join reuses the edges' partitioning by source and
+        # shuffles only the rank vector; below it, the planner broadcasts the smaller side.
+        inflow = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
+            (F.col("rank") * F.col("w")).alias("c"),
         )
-        new_ranks = nodes.join(incoming, "node", "left").select(
-            "node",
-            "dangling",
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
-            ).alias("rank"),
+        new_ranks = (
+            nodes.unionByName(inflow)
+            .groupBy("node")
+            .agg(F.max("dangling").alias("dangling"), F.sum("c").alias("inflow"))
+            .select(
+                "node",
+                "dangling",
+                (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling_mass / n))).alias("rank"),
+            )
         )
         if iteration % checkpoint_every == 0:
             new_ranks = new_ranks.checkpoint()
@@ -146,9 +155,10 @@ def pagerank(
         ranks = new_ranks
         dangling_mass = float(step["dmass"] or 0.0)
         if float(step["delta"]) < tolerance:
-            break
-        if iteration >= max_iterations:
-            raise RuntimeError(
-                f"PageRank did not reach an L1 change below {tolerance} in {max_iterations} rounds"
-            )
-    return ranks.select("node", "rank")
+            result = ranks.select("node", "rank").checkpoint()
+            weighted.unpersist()
+            return result
+    weighted.unpersist()
+    raise RuntimeError(
+        f"PageRank did not reach an L1 change below {tolerance} in {max_iterations} rounds"
+    )
