@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = undirected_edges(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitioned by the join key once, so rounds shuffle labels and minima, not edges.
+    e = undirected_edges(edges, src, dst).repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
     labels = e.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint()
     while True:
