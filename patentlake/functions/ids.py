@@ -7,6 +7,8 @@ document types carry a letter prefix.  Some exports render a number as a float
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ def is_float_style_number(c: Column | str) -> Column:
     return _col(c).rlike(FLOAT_STYLE_NUMBER)
 
 
+def excludes_all(c: Column | str, fragments: list[str]) -> Column:
+    """Non-null and containing none of the literal ``fragments`` anywhere (case-sensitive)."""
+    c = _col(c)
+    if not fragments:
+        return c.isNotNull()
+    return c.isNotNull() & ~c.rlike("|".join(re.escape(f) for f in fragments))
+
+
 def is_utility_id(c: Column | str) -> Column:
     """Non-null and free of the letters D, P, T and H anywhere (case-sensitive)."""
     c = _col(c)

@@ -30,3 +30,11 @@ def paired_counts(
         .groupBy(*left_groups, *right_groups)
         .agg(F.sum(F.col("_pl_l") * F.col("_pl_r")).alias(name))
     )
+
+
+def group_count(df: DataFrame, keys: Sequence[str], name: str = "counts") -> DataFrame:
+    """Rows per key; rows with a null key form no group."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return present.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -29,3 +29,8 @@ def top_k_per_group(
     return df.withColumn("_pl_rank", F.row_number().over(w)).where(F.col("_pl_rank") <= k).drop(
         "_pl_rank"
     )
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The single first row per ``key`` under ``order`` (for example the newest link)."""
+    return top_k_per_group(df, key, order, k=1)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.functions.ids import is_utility_id, normalize_number
+from patentlake.operators.counting import group_count
 
 
 def build_clean_assignee(assignee: DataFrame) -> DataFrame:
@@ -106,11 +107,8 @@ def build_patn_citation(citation: DataFrame) -> DataFrame:
     hash aggregate, so a patent cited by a large share of all rows is reduced on the map
     side before the shuffle.
     """
-    return (
-        kept_citations(citation)
-        .groupBy(F.col("cited").alias("patent_no"))
-        .agg(F.count(F.lit(1)).alias("counts"))
-    )
+    cited = kept_citations(citation).select(F.col("cited").alias("patent_no"))
+    return group_count(cited, ["patent_no"], "counts")
 
 
 def build_patent_utility(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.functions.ids import is_utility_id, normalize_number
-from patentlake.operators.ranking import top_k_per_group
+from patentlake.operators.ranking import latest_per_key
 
 
 def build_patent_extra_info(
@@ -51,7 +51,7 @@ def latest_link_location(links: DataFrame, dated_patents: DataFrame, key: str) -
     smaller ``location_id`` with nulls last.  ``dated_patents`` holds ``pid, grant_date``.
     """
     candidates = links.join(dated_patents, "pid")
-    return top_k_per_group(
+    return latest_per_key(
         candidates,
         key,
         [
@@ -59,7 +59,6 @@ def latest_link_location(links: DataFrame, dated_patents: DataFrame, key: str) -
             F.col("pid").asc(),
             F.col("location_id").asc_nulls_last(),
         ],
-        k=1,
     )
 
 

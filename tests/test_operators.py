@@ -45,3 +45,18 @@ def test_paired_counts_equal_counting_every_pair(spark, left, right, parts):
     got = {(r.a, r.b): r.n for r in paired_counts(ldf, rdf, "key", ["a"], ["b"], "n").collect()}
     expected = Counter((la, rb) for lk, la, _ in left for rk, rb, _ in right if lk == rk)
     assert got == dict(expected)
+
+
+def test_group_count_drops_null_keys(spark):
+    from patentlake.operators.counting import group_count
+
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    assert sorted(tuple(r) for r in group_count(df, ["k"], "n").collect()) == [("a", 2), ("b", 1)]
+
+
+def test_excludes_all_matches_literal_fragments(spark):
+    from patentlake.functions.ids import excludes_all
+
+    df = spark.createDataFrame([("RE123",), ("D123",), ("12.3",), (None,), ("a+b",)], "v string")
+    kept = sorted(r.v for r in df.where(excludes_all("v", ["D", "+", "."])).collect())
+    assert kept == ["RE123"]
