@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patentlake.functions.ids import grant_year, normalize_number
 from patentlake.plans.model import PatentTables
-from patentlake.plans.outputs import BUILD_CTES_SQL, _norm
+from patentlake.plans.outputs import BUILD_CTES_SQL, normalized_sql
 
 
 def build_coinventor_pairs(inventor_links: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ def assignee_citation_flows(spark: SparkSession, root: str) -> DataFrame:
 
 KEPT_CITATIONS_CTE_SQL = f"""
 K AS (
-  SELECT {_norm('patent_id')} AS citing, {_norm('citation_id')} AS cited
+  SELECT {normalized_sql('patent_id')} AS citing, {normalized_sql('citation_id')} AS cited
   FROM uspatentcitation
   WHERE patent_id IS NOT NULL AND NOT regexp_matches(patent_id, '[DPTH]')
     AND citation_id IS NOT NULL)"""
@@ -239,7 +239,7 @@ FROM K JOIN M a ON a.patent_number = K.citing JOIN M b ON b.patent_number = K.ci
 GROUP BY a.class_id, b.class_id"""
 
 FORWARD_CITATIONS_5Y_SQL = f"""{BUILD_CTES_SQL},{KEPT_CITATIONS_CTE_SQL},
-Y AS (SELECT {_norm('number')} AS num, TRY_CAST(substring(date, 1, 4) AS INTEGER) AS yr FROM patent),
+Y AS (SELECT {normalized_sql('number')} AS num, TRY_CAST(substring(date, 1, 4) AS INTEGER) AS yr FROM patent),
 W AS (
   SELECT T.pid, count(*) AS n
   FROM K JOIN Y ON Y.num = K.citing JOIN T ON T.patent_no = K.cited

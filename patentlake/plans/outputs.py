@@ -173,25 +173,27 @@ def cpc4_country_cnts_top5(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _norm(column: str) -> str:
+def normalized_sql(column: str) -> str:
+    """SQL for the normalised form of a patent-number column."""
     return rf"regexp_replace({column}, '^([0-9]+)\.0+$', '\1')"
 
 
-def _utility(column: str) -> str:
+def utility_sql(column: str) -> str:
+    """SQL test that a patent-number column holds a utility id."""
     return f"({column} IS NOT NULL AND NOT regexp_matches({column}, '[DPTH]'))"
 
 
 BUILD_CTES_SQL = f"""
 WITH
 T AS (
-  SELECT _row AS pid, {_norm('number')} AS patent_no, date AS grant_date, title
+  SELECT _row AS pid, {normalized_sql('number')} AS patent_no, date AS grant_date, title
   FROM (SELECT row_number() OVER () - 1 AS _row, * FROM patent)
   WHERE type = 'utility'),
-A AS (SELECT {_norm('patent_id')} AS patent_no, date AS app_date FROM application),
+A AS (SELECT {normalized_sql('patent_id')} AS patent_no, date AS app_date FROM application),
 C AS (
-  SELECT {_norm('citation_id')} AS patent_no, count(*) AS counts
+  SELECT {normalized_sql('citation_id')} AS patent_no, count(*) AS counts
   FROM uspatentcitation
-  WHERE {_utility('patent_id')} AND citation_id IS NOT NULL
+  WHERE {utility_sql('patent_id')} AND citation_id IS NOT NULL
   GROUP BY 1),
 U AS (
   SELECT T.pid, T.patent_no, T.grant_date, T.title, A.app_date,
@@ -205,11 +207,11 @@ I AS (
   SELECT id AS inv_str, name_first, name_last, _row AS inv_id
   FROM (SELECT row_number() OVER () - 1 AS _row, * FROM inventor)),
 UAL AS (
-  SELECT {_norm('patent_id')} AS patent_no, assignee_id AS asg_str, location_id
-  FROM patent_assignee WHERE {_utility('patent_id')}),
+  SELECT {normalized_sql('patent_id')} AS patent_no, assignee_id AS asg_str, location_id
+  FROM patent_assignee WHERE {utility_sql('patent_id')}),
 UIL AS (
-  SELECT {_norm('patent_id')} AS patent_no, inventor_id AS inv_str, location_id
-  FROM patent_inventor WHERE {_utility('patent_id')}),
+  SELECT {normalized_sql('patent_id')} AS patent_no, inventor_id AS inv_str, location_id
+  FROM patent_inventor WHERE {utility_sql('patent_id')}),
 PAL AS (
   SELECT T.pid, L.patent_no AS patent_number, S.asg_id, S.asg_str, L.location_id
   FROM UAL L JOIN T ON L.patent_no = T.patent_no JOIN S ON L.asg_str = S.asg_str),
@@ -222,13 +224,13 @@ E AS (
          coalesce(l.state, '') AS patent_first_inv_state,
          coalesce(l.country, '') AS patent_first_inv_country,
          U.pid
-  FROM (SELECT {_norm('patent_id')} AS patent_no, rawlocation_id FROM rawinventor
-        WHERE sequence = 0 AND {_utility('patent_id')}) r
+  FROM (SELECT {normalized_sql('patent_id')} AS patent_no, rawlocation_id FROM rawinventor
+        WHERE sequence = 0 AND {utility_sql('patent_id')}) r
   JOIN rawlocation l ON l.id = r.rawlocation_id
   JOIN U ON U.patent_no = r.patent_no),
 PC AS (
   SELECT t.patent_no, t.subsection_id, t.group_id, U.pid
-  FROM (SELECT DISTINCT {_norm('patent_id')} AS patent_no, subsection_id, group_id
+  FROM (SELECT DISTINCT {normalized_sql('patent_id')} AS patent_no, subsection_id, group_id
         FROM cpc_current) t
   JOIN U ON U.patent_no = t.patent_no),
 PC3 AS (
@@ -310,7 +312,7 @@ UTILITY_ASSIGNEE_LINKS_SQL = f"{BUILD_CTES_SQL} SELECT patent_no, asg_str, locat
 UTILITY_INVENTOR_LINKS_SQL = f"{BUILD_CTES_SQL} SELECT patent_no, inv_str, location_id FROM UIL"
 PATENT_UTILITY_TEMP_SQL = f"{BUILD_CTES_SQL} SELECT pid, patent_no, grant_date, title FROM T"
 PATENT_ABSTRACT_SQL = f"""
-SELECT _row AS pid, {_norm('number')} AS patent_number, abstract
+SELECT _row AS pid, {normalized_sql('number')} AS patent_number, abstract
 FROM (SELECT row_number() OVER () - 1 AS _row, * FROM patent) WHERE type = 'utility'"""
 APPLICATION_DATES_SQL = f"{BUILD_CTES_SQL} SELECT patent_no, app_date FROM A"
 PATN_CITATION_SQL = f"{BUILD_CTES_SQL} SELECT patent_no, counts FROM C"
