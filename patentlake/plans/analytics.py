@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlake.functions.ids import grant_year
 from patentlake.operators.ranking import top_k_per_group
 from patentlake.plans import classes, geography
 from patentlake.plans.model import PatentTables
 from patentlake.plans.outputs import BUILD_CTES_SQL
 
 
-def _level_frames(tables: PatentTables, make) -> DataFrame:
+def _level_frames(make) -> DataFrame:
     """Union of ``make(level)`` for levels 3 and 4, with a ``level`` column first."""
     frames = [make(level).withColumn("level", F.lit(level).cast("int")) for level in (3, 4)]
     out = frames[0].unionByName(frames[1])
@@ -154,7 +153,7 @@ def class_grant_year_counts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patents"))
         )
 
-    return _level_frames(t, per_level)
+    return _level_frames(per_level)
 
 
 def class_citation_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +172,7 @@ def class_citation_totals(spark: SparkSession, root: str) -> DataFrame:
             )
         )
 
-    return _level_frames(t, per_level)
+    return _level_frames(per_level)
 
 
 def class_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +194,7 @@ def class_concentration(spark: SparkSession, root: str) -> DataFrame:
             (F.col("top5") / F.col("total")).cast("double").alias("share"),
         )
 
-    return _level_frames(t, per_level)
+    return _level_frames(per_level)
 
 
 def assignee_top_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +226,7 @@ def unknown_class_codes(spark: SparkSession, root: str) -> DataFrame:
             F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("patents")
         )
 
-    return _level_frames(t, per_level)
+    return _level_frames(per_level)
 
 
 # ----- reference SQL ------------------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Small file-system checks on the cluster's storage, through Hadoop's FileSystem API.
 
-Used to recognise finished outputs (a ``_SUCCESS`` marker written at job commit) and to
-publish a folder written in a staging place by renaming it.  Nothing here deletes data.
+Used to recognise finished outputs (a ``_SUCCESS`` marker written at job commit), to list
+committed versions of stored tables, and to read and create small marker files.  Nothing
+here deletes or replaces data.
 """
 
 from __future__ import annotations
@@ -26,16 +27,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target`` (atomic on HDFS); ``target`` must not exist."""
-    fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(src, dst))
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
