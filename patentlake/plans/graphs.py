@@ -35,3 +35,28 @@ def citation_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of patents over the citation graph."""
     edges = citation_edges(PatentTables.at(spark, root).kept_citations)
     return pagerank(edges).select(F.col("node").alias("patent_no"), "rank")
+
+
+def build_inventor_collaboration_components(inventor_links: DataFrame) -> DataFrame:
+    """Each linked inventor with the least inventor key of their collaboration component.
+
+    Two inventors are connected when they share a patent.  Instead of every co-inventor
+    pair, each inventor on a patent is joined to the patent's least inventor: a star per
+    patent has the same connectivity and grows linearly with the links.  Inventors without
+    co-inventors form components of their own.
+    """
+    links = inventor_links.select("pid", "inv_id").distinct()
+    hub = links.groupBy("pid").agg(F.min("inv_id").alias("hub"))
+    star = links.join(hub, "pid").where(F.col("inv_id") != F.col("hub")).select(
+        F.col("inv_id").alias("src"), F.col("hub").alias("dst")
+    )
+    components = connected_components(star)
+    inventors = links.select("inv_id").distinct()
+    return inventors.join(
+        components.select(F.col("node").alias("inv_id"), "component"), "inv_id", "left"
+    ).select("inv_id", F.coalesce("component", "inv_id").alias("component"))
+
+
+def inventor_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the co-inventor graph, labelled by the least inventor key."""
+    return build_inventor_collaboration_components(PatentTables.at(spark, root).inventor_links)

@@ -7,7 +7,7 @@ handful of pre-counted rows instead of a tenth of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlake.functions.ids import grant_year, normalize_number
@@ -212,6 +212,69 @@ def assignee_citation_flows(spark: SparkSession, root: str) -> DataFrame:
     return build_assignee_citation_flows(t.kept_citations, t.patent_utility_temp, t.assignee_links)
 
 
+def build_citation_lag_by_class(
+    kept: DataFrame, patent_utility_temp: DataFrame, patent: DataFrame, patent_cpc3: DataFrame
+) -> DataFrame:
+    """Grant-year gaps between cited utility patents and their citing patents, per class.
+
+    ``class_id, citations, mean_lag_years, median_lag_years`` over the kept citation rows
+    whose citing number has a grant year in the patent table and whose cited number is a
+    utility patent with a grant year; the class is the cited patent's subsection.  The
+    median is the lower median (rank ``ceil(n/2)``), computed exactly from a per-class
+    histogram of lags, which has one row per distinct lag.
+    """
+    citing_year = patent.select(
+        normalize_number("number").alias("citing"), grant_year("date").alias("citing_year")
+    ).where(F.col("citing_year").isNotNull())
+    per_year = (
+        kept.select("citing", "cited")
+        .join(citing_year, "citing")
+        .groupBy("cited", "citing_year")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    cited = patent_utility_temp.select(
+        F.col("patent_no").alias("cited"), "pid", grant_year("grant_date").alias("cited_year")
+    ).where(F.col("cited_year").isNotNull())
+    lags = (
+        per_year.join(cited, "cited")
+        .select("pid", (F.col("citing_year") - F.col("cited_year")).alias("lag"), "n")
+        .groupBy("pid", "lag")
+        .agg(F.sum("n").alias("n"))
+    )
+    histogram = (
+        lags.join(patent_cpc3.select("pid", "class_id").distinct(), "pid")
+        .groupBy("class_id", "lag")
+        .agg(F.sum("n").alias("n"))
+    )
+    running = Window.partitionBy("class_id").orderBy("lag").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy("class_id")
+    ranked = histogram.select(
+        "class_id", "lag", "n",
+        F.sum("n").over(running).alias("upto"),
+        F.sum("n").over(whole).alias("total"),
+        F.sum(F.col("n") * F.col("lag")).over(whole).alias("lag_sum"),
+    )
+    return (
+        ranked.where(F.col("upto") >= F.ceil(F.col("total") / 2))
+        .groupBy("class_id")
+        .agg(
+            F.first("total").cast("long").alias("citations"),
+            (F.first("lag_sum") / F.first("total")).cast("double").alias("mean_lag_years"),
+            F.min("lag").cast("long").alias("median_lag_years"),
+        )
+    )
+
+
+def citation_lag_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per subsection class, how many years after grant its patents get cited."""
+    t = PatentTables.at(spark, root)
+    return build_citation_lag_by_class(
+        t.kept_citations, t.patent_utility_temp, t.sources["patent"], t.patent_cpc_level(3)
+    )
+
+
 # ----- reference SQL ------------------------------------------------------------------------
 
 KEPT_CITATIONS_CTE_SQL = f"""
@@ -271,3 +334,18 @@ SELECT oa.asg_id AS citing_asg_id, ob.asg_id AS cited_asg_id, count(*) AS citati
 FROM K JOIN T a ON a.patent_no = K.citing JOIN T b ON b.patent_no = K.cited
 JOIN O oa ON oa.pid = a.pid JOIN O ob ON ob.pid = b.pid
 GROUP BY oa.asg_id, ob.asg_id"""
+
+CITATION_LAG_BY_CLASS_SQL = f"""{BUILD_CTES_SQL},{KEPT_CITATIONS_CTE_SQL},
+Y AS (SELECT {normalized_sql('number')} AS num, TRY_CAST(substring(date, 1, 4) AS INTEGER) AS yr
+      FROM patent),
+L AS (
+  SELECT M.class_id, Y.yr - TRY_CAST(substring(T.grant_date, 1, 4) AS INTEGER) AS lag
+  FROM K JOIN Y ON Y.num = K.citing JOIN T ON T.patent_no = K.cited
+  JOIN (SELECT DISTINCT pid, class_id FROM PC3) M ON M.pid = T.pid
+  WHERE Y.yr IS NOT NULL AND TRY_CAST(substring(T.grant_date, 1, 4) AS INTEGER) IS NOT NULL),
+R AS (SELECT class_id, lag, row_number() OVER (PARTITION BY class_id ORDER BY lag) AS rk,
+             count(*) OVER (PARTITION BY class_id) AS n FROM L)
+SELECT class_id, max(n) AS citations, CAST(avg(lag) AS DOUBLE) AS mean_lag_years,
+       CAST(min(CASE WHEN rk = CAST(ceil(n / 2.0) AS BIGINT) THEN lag END) AS BIGINT)
+         AS median_lag_years
+FROM R GROUP BY class_id"""

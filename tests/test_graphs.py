@@ -103,3 +103,18 @@ def test_pagerank_handles_dangling_nodes(spark):
     expected = _pagerank(set(pairs))
     for node, rank in expected.items():
         assert abs(got[node] - rank) < 1e-12
+
+
+def test_collaboration_components_match_union_find_over_pairs(spark):
+    root = data_dir("odd")
+    from patentlake.plans.model import PatentTables
+    from patentlake.plans.networks import build_coinventor_pairs
+
+    tables = PatentTables.at(spark, root)
+    pairs = {(r.inv_a, r.inv_b) for r in build_coinventor_pairs(tables.inventor_links).collect()}
+    linked = {r.inv_id for r in tables.inventor_links.select("inv_id").distinct().collect()}
+    expected = _components(pairs)
+    expected.update({i: i for i in linked if i not in expected})
+    got = {r.inv_id: r.component
+           for r in graphs.inventor_collaboration_components(spark, root).collect()}
+    assert got == expected

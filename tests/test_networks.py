@@ -15,6 +15,7 @@ CASES = [
     "assignee_self_citations",
     "class_cooccurrence",
     "assignee_citation_flows",
+    "citation_lag_by_class",
 ]
 
 
