@@ -37,8 +37,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    # Partitioned by the join key once, so rounds shuffle labels and minima, not edges.
-    e = undirected_edges(edges, src, dst).repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
+    # Cached but not pre-partitioned: a node holding a large share of all edges then sits in
+    # a shuffle each round, where adaptive execution can split it, rather than in one
+    # fixed cached partition.
+    e = undirected_edges(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
     labels = e.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint()
     while True:
