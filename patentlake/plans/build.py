@@ -38,7 +38,6 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
-
 def _top5_ties(name: str) -> list[str]:
     """Secondary sort keys that make the row order of a top-5 file reproducible."""
     for entity, key in (("assignee", "asg_id"), ("inventor", "inv_id"),
