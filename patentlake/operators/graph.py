@@ -81,11 +81,14 @@ def pagerank(
     tolerance: float = 1e-12,
     checkpoint_every: int = 3,
     max_iterations: int = 2000,
+    weight: str | None = None,
 ) -> DataFrame:
-    """PageRank over distinct directed edges without self-loops: ``node, rank``.
+    """PageRank over directed edges without self-loops: ``node, rank``.
 
-    ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/outdeg(u) + D/N)`` where ``D`` is the
-    rank held by nodes without out-edges; ranks sum to 1.  Power iteration from the uniform
+    ``r(v) = (1-d)/N + d * (sum over u->v of r(u) * w(u,v) + D/N)`` where ``D`` is the
+    rank held by nodes without out-edges; ranks sum to 1.  Without ``weight`` every
+    distinct edge has ``w(u,v) = 1/outdeg(u)``; with it, the weights of repeated edges add
+    up and ``w(u,v)`` is the edge's share of all weight leaving ``u``.  Power iteration from the uniform
     vector stops when the L1 change of one round is below ``tolerance``; the distance to
     the exact solution is then below ``tolerance * d / (1 - d)``.
 
@@ -96,17 +99,20 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = (
-        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    strength = F.col(weight).cast("double") if weight else F.lit(1.0)
+    picked = edges.select(
+        F.col(src).alias("src"), F.col(dst).alias("dst"), strength.alias("strength")
+    ).where(F.col("src") != F.col("dst"))
+    if weight:
+        e = picked.groupBy("src", "dst").agg(F.sum("strength").alias("strength"))
+    else:
+        e = picked.select("src", "dst").distinct().withColumn("strength", F.lit(1.0))
+    out_degree = e.groupBy("src").agg(F.sum("strength").alias("deg"))
     # Persisted rather than checkpointed: the cache keeps the hash partitioning by source,
     # and a lost block is recomputed from a short lineage (one scan, one aggregation).
     weighted = (
         e.join(out_degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+        .select("src", "dst", (F.col("strength") / F.col("deg")).alias("w"))
         .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -60,3 +60,24 @@ def build_inventor_collaboration_components(inventor_links: DataFrame) -> DataFr
 def inventor_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the co-inventor graph, labelled by the least inventor key."""
     return build_inventor_collaboration_components(PatentTables.at(spark, root).inventor_links)
+
+
+def build_assignee_citation_pagerank(flows: DataFrame, clean_assignee: DataFrame) -> DataFrame:
+    """PageRank of organisations over their citation flows, weighted by citation rows.
+
+    An edge runs from the citing organisation to the cited one; self-citations are left
+    out.  ``asg_id, assignee, rank``.
+    """
+    ranks = pagerank(flows, "citing_asg_id", "cited_asg_id", weight="citations")
+    return ranks.select(F.col("node").alias("asg_id"), "rank").join(
+        clean_assignee.select("asg_id", "assignee"), "asg_id"
+    ).select("asg_id", "assignee", "rank")
+
+
+def assignee_citation_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Organisations ranked by influence in the organisation citation graph."""
+    from patentlake.plans.networks import build_assignee_citation_flows
+
+    t = PatentTables.at(spark, root)
+    flows = build_assignee_citation_flows(t.kept_citations, t.patent_utility_temp, t.assignee_links)
+    return build_assignee_citation_pagerank(flows, t.clean_assignee)

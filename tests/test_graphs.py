@@ -118,3 +118,44 @@ def test_collaboration_components_match_union_find_over_pairs(spark):
     got = {r.inv_id: r.component
            for r in graphs.inventor_collaboration_components(spark, root).collect()}
     assert got == expected
+
+
+def _weighted_pagerank(edges, d=0.85):
+    nodes = sorted({n for (a, b) in edges for n in (a, b)})
+    index = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    out = np.zeros(n)
+    for (a, _), w in edges.items():
+        out[index[a]] += w
+    r = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        new = np.full(n, (1 - d) / n)
+        for (a, b), w in edges.items():
+            new[index[b]] += d * r[index[a]] * w / out[index[a]]
+        new += d * r[out == 0].sum() / n
+        done = np.abs(new - r).sum() < 1e-14
+        r = new
+        if done:
+            break
+    return {node: r[index[node]] for node in nodes}
+
+
+def test_weighted_pagerank_matches_power_iteration(spark):
+    # Made-up weighted graph with a repeated edge, a self-loop and a dangling node.
+    rows = [("a", "b", 2.0), ("a", "b", 1.0), ("a", "c", 1.0), ("b", "c", 5.0), ("c", "a", 1.0),
+            ("c", "c", 9.0), ("b", "d", 1.0)]
+    df = spark.createDataFrame(rows, "src string, dst string, w double")
+    edges = {}
+    for a, b, w in rows:
+        if a != b:
+            edges[(a, b)] = edges.get((a, b), 0.0) + w
+    expected = _weighted_pagerank(edges)
+    got = {r.node: r.rank for r in pagerank(df, weight="w").collect()}
+    for node, rank in expected.items():
+        assert abs(got[node] - rank) < 1e-12
+
+
+def test_assignee_pagerank_ranks_organisations(spark):
+    root = data_dir("sf0.01")
+    got = graphs.assignee_citation_pagerank(spark, root).collect()
+    assert got and abs(sum(r.rank for r in got) - 1.0) < 1e-9
