@@ -81,3 +81,17 @@ def assignee_citation_pagerank(spark: SparkSession, root: str) -> DataFrame:
     t = PatentTables.at(spark, root)
     flows = build_assignee_citation_flows(t.kept_citations, t.patent_utility_temp, t.assignee_links)
     return build_assignee_citation_pagerank(flows, t.clean_assignee)
+
+
+def class_citation_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Subsection classes ranked by influence in the class-to-class citation graph.
+
+    Edges run from citing to cited class, weighted by citation pairs; citations within a
+    class are left out.  ``class_id, rank``.
+    """
+    from patentlake.plans.networks import build_citing_cited_class_flows
+
+    t = PatentTables.at(spark, root)
+    flows = build_citing_cited_class_flows(t.kept_citations, t.patent_cpc_level(3))
+    ranks = pagerank(flows, "citing_class_id", "cited_class_id", weight="citations")
+    return ranks.select(F.col("node").alias("class_id"), "rank")

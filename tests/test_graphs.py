@@ -159,3 +159,18 @@ def test_assignee_pagerank_ranks_organisations(spark):
     root = data_dir("sf0.01")
     got = graphs.assignee_citation_pagerank(spark, root).collect()
     assert got and abs(sum(r.rank for r in got) - 1.0) < 1e-9
+
+
+def test_class_pagerank_matches_power_iteration_over_flows(spark):
+    from patentlake.plans.networks import citing_cited_class_flows
+
+    root = data_dir("sf0.01")
+    edges = {}
+    for r in citing_cited_class_flows(spark, root).collect():
+        if r.citing_class_id != r.cited_class_id:
+            edges[(r.citing_class_id, r.cited_class_id)] = float(r.citations)
+    expected = _weighted_pagerank(edges)
+    got = {r.class_id: r.rank for r in graphs.class_citation_pagerank(spark, root).collect()}
+    assert set(got) == set(expected)
+    for node, rank in expected.items():
+        assert abs(got[node] - rank) < 1e-10
