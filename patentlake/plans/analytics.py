@@ -77,34 +77,45 @@ def assignee_lastknown_location(spark: SparkSession, root: str) -> DataFrame:
     """Each organisation's location on its most recently granted utility patent."""
     t = PatentTables.at(spark, root)
     return geography.build_assignee_lastknown_location(
-        t.assignee_links, t.patent_utility_temp, t.sources["geo_location"], t.clean_assignee
+        t.utility_assignee_links, t.patent_utility_temp, t.sources["geo_location"],
+        t.clean_assignee,
     )
 
 
 def build_inventor_country_mobility(
-    inventor_links: DataFrame, patent_utility_temp: DataFrame, geo_location: DataFrame
+    utility_inventor_links: DataFrame,
+    patent_utility_temp: DataFrame,
+    geo_location: DataFrame,
+    clean_inventor: DataFrame,
 ) -> DataFrame:
-    """Inventors placed in two or more countries, with their first and last country."""
+    """Inventors placed in two or more countries, with their first and last country.
+
+    Links are resolved with their grant dates and partitioned by ``inv_str`` (one-to-one
+    with ``inv_id``) once; the distinct-country count and both rankings then run on that
+    partitioning without further shuffles of the links.
+    """
     located = (
-        inventor_links.select("inv_id", "pid", "location_id")
-        .join(geography.geo_places(geo_location).select("location_id", "country"), "location_id")
-        .join(patent_utility_temp.select("pid", "grant_date"), "pid")
+        utility_inventor_links.join(
+            geography.geo_places(geo_location).select("location_id", "country"), "location_id"
+        )
+        .join(patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no")
+        .join(clean_inventor.select("inv_str", "inv_id"), "inv_str")
     )
     movers = (
-        located.groupBy("inv_id")
+        located.groupBy("inv_str", "inv_id")
         .agg(F.countDistinct("country").alias("countries"))
         .where(F.col("countries") >= 2)
     )
-    candidates = located.join(movers.select("inv_id"), "inv_id", "left_semi")
+    candidates = located.join(movers.select("inv_str"), "inv_str", "left_semi")
     first = top_k_per_group(
-        candidates, "inv_id",
+        candidates, "inv_str",
         [F.col("grant_date").asc_nulls_last(), F.col("pid").asc(), F.col("country").asc()], k=1,
-    ).select("inv_id", F.col("country").alias("first_country"))
+    ).select("inv_str", F.col("country").alias("first_country"))
     last = top_k_per_group(
-        candidates, "inv_id",
+        candidates, "inv_str",
         [F.col("grant_date").desc_nulls_last(), F.col("pid").asc(), F.col("country").asc()], k=1,
-    ).select("inv_id", F.col("country").alias("last_country"))
-    return movers.join(first, "inv_id").join(last, "inv_id").select(
+    ).select("inv_str", F.col("country").alias("last_country"))
+    return movers.join(first, "inv_str").join(last, "inv_str").select(
         "inv_id", "countries", "first_country", "last_country"
     )
 
@@ -113,7 +124,8 @@ def inventor_country_mobility(spark: SparkSession, root: str) -> DataFrame:
     """Inventors whose patent links place them in more than one country."""
     t = PatentTables.at(spark, root)
     return build_inventor_country_mobility(
-        t.inventor_links, t.patent_utility_temp, t.sources["geo_location"]
+        t.utility_inventor_links, t.patent_utility_temp, t.sources["geo_location"],
+        t.clean_inventor,
     )
 
 

@@ -44,27 +44,10 @@ def geo_places(geo_location: DataFrame) -> DataFrame:
     return geo_location.select(F.col("id").alias("location_id"), "city", "state", "country")
 
 
-def latest_link_location(links: DataFrame, dated_patents: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the link on the most recently granted patent (one row per key).
-
-    Greatest ``grant_date`` as text with nulls last, then the lower ``pid``, then the
-    smaller ``location_id`` with nulls last.  ``dated_patents`` holds ``pid, grant_date``.
-    """
-    candidates = links.join(dated_patents, "pid")
-    return latest_per_key(
-        candidates,
-        key,
-        [
-            F.col("grant_date").desc_nulls_last(),
-            F.col("pid").asc(),
-            F.col("location_id").asc_nulls_last(),
-        ],
-    )
-
-
 def build_inventor_lastknown_location(
-    inventor_links: DataFrame,
-    patent_utility: DataFrame,
+    utility_inventor_links: DataFrame,
+    patent_utility_temp: DataFrame,
+    application_dates: DataFrame,
     geo_location: DataFrame,
     clean_inventor: DataFrame,
 ) -> DataFrame:
@@ -72,20 +55,35 @@ def build_inventor_lastknown_location(
 
     ``inv_id, inv_str, name_first, name_last, city, state, country``.  The location comes
     from the chosen link only; an unknown or missing location gives nulls.
+
+    The plan keeps shuffles few: the patent join already carries ``pid`` and
+    ``grant_date``, the restriction to filed patents is a semi-join on the same
+    ``patent_no`` partitioning, and the inventor join on ``inv_str`` leaves the rows
+    partitioned the way the per-inventor ranking needs them.
     """
-    dated = patent_utility.select("pid", "grant_date").dropDuplicates(["pid"])
-    latest = latest_link_location(
-        inventor_links.select("pid", "inv_id", "inv_str", "location_id"), dated, "inv_str"
+    candidates = (
+        utility_inventor_links.join(
+            patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no"
+        )
+        .join(application_dates.select("patent_no"), "patent_no", "left_semi")
+        .join(clean_inventor.select("inv_str", "inv_id", "name_first", "name_last"), "inv_str")
     )
-    return (
-        latest.join(geo_places(geo_location), "location_id", "left")
-        .join(clean_inventor.select("inv_id", "name_first", "name_last"), "inv_id")
-        .select("inv_id", "inv_str", "name_first", "name_last", "city", "state", "country")
+    latest = latest_per_key(
+        candidates,
+        "inv_str",
+        [
+            F.col("grant_date").desc_nulls_last(),
+            F.col("pid").asc(),
+            F.col("location_id").asc_nulls_last(),
+        ],
+    )
+    return latest.join(geo_places(geo_location), "location_id", "left").select(
+        "inv_id", "inv_str", "name_first", "name_last", "city", "state", "country"
     )
 
 
 def build_assignee_lastknown_location(
-    assignee_links: DataFrame,
+    utility_assignee_links: DataFrame,
     patent_utility_temp: DataFrame,
     geo_location: DataFrame,
     clean_assignee: DataFrame,
@@ -93,14 +91,21 @@ def build_assignee_lastknown_location(
     """Each organisation's location on its most recently granted utility patent.
 
     ``asg_id, assignee, city, state, country``; one row per assignee with a resolved link.
+    As for inventors, the patent join carries the grant date and the organisation join on
+    ``asg_str`` leaves the rows partitioned for the per-organisation ranking.
     """
-    latest = latest_link_location(
-        assignee_links.select("pid", "asg_id", "location_id"),
-        patent_utility_temp.select("pid", "grant_date"),
-        "asg_id",
+    candidates = utility_assignee_links.join(
+        patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no"
+    ).join(clean_assignee.select("asg_str", "asg_id", "assignee"), "asg_str")
+    latest = latest_per_key(
+        candidates,
+        "asg_str",
+        [
+            F.col("grant_date").desc_nulls_last(),
+            F.col("pid").asc(),
+            F.col("location_id").asc_nulls_last(),
+        ],
     )
-    return (
-        latest.join(geo_places(geo_location), "location_id", "left")
-        .join(clean_assignee.select("asg_id", "assignee"), "asg_id")
-        .select("asg_id", "assignee", "city", "state", "country")
+    return latest.join(geo_places(geo_location), "location_id", "left").select(
+        "asg_id", "assignee", "city", "state", "country"
     )

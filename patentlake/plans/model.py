@@ -148,8 +148,8 @@ class PatentTables:
     @cached_property
     def inventor_lastknown_location(self) -> DataFrame:
         return geography.build_inventor_lastknown_location(
-            self.inventor_links, self.patent_utility, self.sources["geo_location"],
-            self.clean_inventor,
+            self.utility_inventor_links, self.patent_utility_temp, self.application_dates,
+            self.sources["geo_location"], self.clean_inventor,
         )
 
     # ----- classes --------------------------------------------------------------------
