@@ -90,19 +90,16 @@ def build_inventor_country_mobility(
 ) -> DataFrame:
     """Inventors placed in two or more countries, with their first and last country.
 
-    Links are resolved with their grant dates and partitioned by ``inv_str`` (one-to-one
-    with ``inv_id``) once; the distinct-country count and both rankings then run on that
-    partitioning without further shuffles of the links.
+    Counts and rankings run per ``inv_str`` straight after the patent join.  The counts
+    aggregate on the map side and the rankings limit each group before their shuffle, so a
+    very active inventor is reduced early. The inventor table is joined last, on one row per
+    inventor.
     """
-    located = (
-        utility_inventor_links.join(
-            geography.geo_places(geo_location).select("location_id", "country"), "location_id"
-        )
-        .join(patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no")
-        .join(clean_inventor.select("inv_str", "inv_id"), "inv_str")
-    )
+    located = utility_inventor_links.join(
+        geography.geo_places(geo_location).select("location_id", "country"), "location_id"
+    ).join(patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no")
     movers = (
-        located.groupBy("inv_str", "inv_id")
+        located.groupBy("inv_str")
         .agg(F.countDistinct("country").alias("countries"))
         .where(F.col("countries") >= 2)
     )
@@ -115,8 +112,11 @@ def build_inventor_country_mobility(
         candidates, "inv_str",
         [F.col("grant_date").desc_nulls_last(), F.col("pid").asc(), F.col("country").asc()], k=1,
     ).select("inv_str", F.col("country").alias("last_country"))
-    return movers.join(first, "inv_str").join(last, "inv_str").select(
-        "inv_id", "countries", "first_country", "last_country"
+    return (
+        movers.join(first, "inv_str")
+        .join(last, "inv_str")
+        .join(clean_inventor.select("inv_str", "inv_id"), "inv_str")
+        .select("inv_id", "countries", "first_country", "last_country")
     )
 
 

@@ -56,18 +56,16 @@ def build_inventor_lastknown_location(
     ``inv_id, inv_str, name_first, name_last, city, state, country``.  The location comes
     from the chosen link only; an unknown or missing location gives nulls.
 
-    The plan keeps shuffles few: the patent join already carries ``pid`` and
-    ``grant_date``, the restriction to filed patents is a semi-join on the same
-    ``patent_no`` partitioning, and the inventor join on ``inv_str`` leaves the rows
-    partitioned the way the per-inventor ranking needs them.
+    The patent join carries ``pid`` and ``grant_date``, and the restriction to filed
+    patents is a semi-join on the same ``patent_no`` partitioning.  The latest link is
+    chosen per ``inv_str`` before the inventor table is joined.  The ranking's shuffle
+    therefore carries a map-side partial limit, so an inventor on a large share of all links
+    is reduced to one row per map task. The inventor join then sees one row per inventor.
+    Links whose inventor is unknown drop out in that join, as they would earlier.
     """
-    candidates = (
-        utility_inventor_links.join(
-            patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no"
-        )
-        .join(application_dates.select("patent_no"), "patent_no", "left_semi")
-        .join(clean_inventor.select("inv_str", "inv_id", "name_first", "name_last"), "inv_str")
-    )
+    candidates = utility_inventor_links.join(
+        patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no"
+    ).join(application_dates.select("patent_no"), "patent_no", "left_semi")
     latest = latest_per_key(
         candidates,
         "inv_str",
@@ -77,8 +75,10 @@ def build_inventor_lastknown_location(
             F.col("location_id").asc_nulls_last(),
         ],
     )
-    return latest.join(geo_places(geo_location), "location_id", "left").select(
-        "inv_id", "inv_str", "name_first", "name_last", "city", "state", "country"
+    return (
+        latest.join(clean_inventor.select("inv_str", "inv_id", "name_first", "name_last"), "inv_str")
+        .join(geo_places(geo_location), "location_id", "left")
+        .select("inv_id", "inv_str", "name_first", "name_last", "city", "state", "country")
     )
 
 
@@ -91,12 +91,12 @@ def build_assignee_lastknown_location(
     """Each organisation's location on its most recently granted utility patent.
 
     ``asg_id, assignee, city, state, country``; one row per assignee with a resolved link.
-    As for inventors, the patent join carries the grant date and the organisation join on
-    ``asg_str`` leaves the rows partitioned for the per-organisation ranking.
+    As for inventors, the latest link is chosen per ``asg_str`` (with a map-side partial
+    limit) before the organisation table is joined, which also drops individuals.
     """
     candidates = utility_assignee_links.join(
         patent_utility_temp.select("patent_no", "pid", "grant_date"), "patent_no"
-    ).join(clean_assignee.select("asg_str", "asg_id", "assignee"), "asg_str")
+    )
     latest = latest_per_key(
         candidates,
         "asg_str",
@@ -106,6 +106,8 @@ def build_assignee_lastknown_location(
             F.col("location_id").asc_nulls_last(),
         ],
     )
-    return latest.join(geo_places(geo_location), "location_id", "left").select(
-        "asg_id", "assignee", "city", "state", "country"
+    return (
+        latest.join(clean_assignee.select("asg_str", "asg_id", "assignee"), "asg_str")
+        .join(geo_places(geo_location), "location_id", "left")
+        .select("asg_id", "assignee", "city", "state", "country")
     )
