@@ -36,16 +36,12 @@ def build_patent_cpc(cpc_current: DataFrame, patent_utility: DataFrame) -> DataF
     """Distinct codes of each filed utility patent: ``patent_no, subsection_id, group_id, pid``.
 
     The distinct runs before the join, on the normalised patent number; codes unknown to the
-    lookup stay.  Repartitioning by ``patent_no`` first lets the distinct and the join share
-    one shuffle.
+    lookup stay.  It de-duplicates on the map side before its shuffle, so repeated copies of
+    one classification row are collapsed where they are read.
     """
-    triples = (
-        cpc_current.select(
-            normalize_number("patent_id").alias("patent_no"), "subsection_id", "group_id"
-        )
-        .repartition("patent_no")
-        .distinct()
-    )
+    triples = cpc_current.select(
+        normalize_number("patent_id").alias("patent_no"), "subsection_id", "group_id"
+    ).distinct()
     return triples.join(patent_utility.select("patent_no", "pid"), "patent_no").select(
         "patent_no", "subsection_id", "group_id", "pid"
     )
