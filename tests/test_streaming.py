@@ -85,3 +85,32 @@ def test_class_assignee_counts_equal_the_batch_counts(spark):
     run_until_caught_up(q)
     got = classes.read_class_assignee_counts(spark, f"{work}/counts", tables)
     assert rows_of(got) == rows_of(outputs.cpc3_assignee_cnts(spark, root))
+
+
+def test_class_assignee_counts_survive_a_restart(spark):
+    root = data_dir("odd")
+    staged = _split_copy(spark, root, "cpc_current", 5)
+    parts = sorted(f for f in os.listdir(f"{staged}/cpc_current.parquet") if f.endswith(".parquet"))
+    src = tempfile.mkdtemp(prefix="stream-live-")
+    os.makedirs(f"{src}/cpc_current.parquet")
+
+    def arrive(files):
+        for f in files:
+            shutil.copy(f"{staged}/cpc_current.parquet/{f}", f"{src}/cpc_current.parquet/{f}")
+
+    tables = PatentTables.at(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-")
+    store, ckpt = f"{work}/counts", f"{work}/ckpt"
+    # Two files first, then the rest after a stop; a repeated membership can span both runs.
+    arrive(parts[:2])
+    q = classes.start_class_assignee_counts(
+        spark, read_table_stream(spark, src, "cpc_current", files_per_batch=1), tables, store, ckpt
+    )
+    run_until_caught_up(q)
+    arrive(parts[2:])
+    q = classes.start_class_assignee_counts(
+        spark, read_table_stream(spark, src, "cpc_current", files_per_batch=2), tables, store, ckpt
+    )
+    run_until_caught_up(q)
+    got = classes.read_class_assignee_counts(spark, store, tables)
+    assert rows_of(got) == rows_of(outputs.cpc3_assignee_cnts(spark, root))
