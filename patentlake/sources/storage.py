@@ -3,6 +3,11 @@
 Used to recognise finished outputs (a ``_SUCCESS`` marker written at job commit), to list
 committed versions of stored tables, and to read and create small marker files.  Nothing
 here deletes or replaces data.
+
+The checks go through the session's Hadoop ``FileSystem`` rather than a Python file-system
+library, so a path resolves exactly as it did when Spark wrote it: a path without a scheme
+resolves against the cluster's ``fs.defaultFS``, and the same credentials and connector
+settings apply.  These calls run on the Spark driver only.
 """
 
 from __future__ import annotations
