@@ -12,6 +12,10 @@ written once, partitioned by table; every later job reads the staged Parquet.
 
 The driver only opens each archive's directory and the member's header line, to fail
 early - naming the missing member or column - before any task starts.
+
+Archives are opened with Arrow's file systems inside the tasks, so on a cluster give the
+archive folder as a full URI (``hdfs://...``, ``s3://...``); a path without a scheme is read
+from each machine's local disk.
 """
 
 from __future__ import annotations
