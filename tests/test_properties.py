@@ -65,3 +65,25 @@ def test_top5_rows_are_rows_of_their_count_table(spark):
         assert top.exceptAll(counts).count() == 0
         per_class = top.groupBy("class_id").count().agg(F.max("count")).first()[0]
         assert per_class <= 5
+
+
+@SETTINGS
+@given(values=st.lists(text, min_size=1, max_size=8))
+def test_archive_ingest_reads_what_the_writer_wrote(spark, values):
+    import os
+    import zipfile
+
+    from patentlake.sources.archives import ingest_archives
+    from patentlake.sources.tsv import write_tsv
+
+    folder = tempfile.mkdtemp(prefix="prop-archive-")
+    df = spark.createDataFrame(
+        [(f"i{i}", v, "x") for i, v in enumerate(values)], "id string, name_first string, name_last string"
+    )
+    write_tsv(df.coalesce(1), f"{folder}/text")
+    part = [f for f in os.listdir(f"{folder}/text") if f.startswith("part-")][0]
+    with zipfile.ZipFile(f"{folder}/inventor.tsv.zip", "w") as archive:
+        archive.write(f"{folder}/text/{part}", "inventor.tsv")
+    staged = ingest_archives(spark, folder, f"{folder}/stage", ["inventor"])["inventor"]
+    got = {r.id: (r._row, r.name_first) for r in staged.collect()}
+    assert got == {f"i{i}": (i, v if v else None) for i, v in enumerate(values)}
