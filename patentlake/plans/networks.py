@@ -156,7 +156,12 @@ def assignee_self_citations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_class_cooccurrence(patent_cpc3: DataFrame) -> DataFrame:
-    """``class_a < class_b`` subsection pairs sharing filed utility patents, with counts."""
+    """``class_a < class_b`` subsection pairs sharing filed utility patents, with counts.
+
+    Memberships are distinct per ``(pid, class_id)``, so a patent has at most one row per
+    class of the fixed subsection lookup. The pairs formed within one patent are therefore
+    bounded by a constant, however large the tables grow.
+    """
     members = patent_cpc3.select("pid", "class_id").distinct()
     a = members.select("pid", F.col("class_id").alias("class_a"))
     b = members.select("pid", F.col("class_id").alias("class_b"))
