@@ -91,3 +91,16 @@ def test_resume_finishes_a_stopped_build(spark, full_build):
     assert not os.path.exists(os.path.join(partial, "part-00000.csv"))
     again = {r.output: r.rows for r in build_outputs(spark, root, out, resume=True).collect()}
     assert again == manifest
+
+
+def test_quarantine_holds_the_dropped_links(spark):
+    from patentlake.plans.quality import build_dangling_link_report
+
+    root = data_dir("odd")
+    out = _fresh_dir()
+    build_outputs(spark, root, out, ["patent_assignee", "patent_inventor"], quarantine=True)
+    written = read_tsv(spark, os.path.join(out, "_quarantine", "dangling_links"))
+    expected = build_dangling_link_report(PatentTables.at(spark, root))
+    assert written.columns == expected.columns
+    assert written.count() == expected.count() > 0
+    assert written.exceptAll(expected).count() == 0
