@@ -47,3 +47,12 @@ def test_scans_read_only_the_needed_columns(spark, root):
 def test_no_cross_products_in_analytics(spark, root, job):
     plan = _plan(job(spark, root))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_classification_rows_are_deduplicated_before_their_shuffle(spark, root):
+    plan = _plan(outputs.patent_cpc(spark, root)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "cpc_current.parquet" in line)
+    above_scan = plan[:scan]
+    exchange = max(i for i, line in enumerate(above_scan) if "Exchange" in line)
+    between = "\n".join(plan[exchange + 1:scan])
+    assert "HashAggregate" in between, "no map-side de-duplication below the shuffle"
