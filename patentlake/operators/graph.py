@@ -29,48 +29,40 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Weakly connected components: ``node, component`` with the least node of each.
 
-    Min-label propagation with pointer jumping.  Labels start as the node itself and only
-    decrease; each round takes the least label among a node's neighbours, then replaces a
-    label by the label of the node it names, which halves long chains.  At the fixed point
-    every edge joins equal labels, and the only label left in a component is its least
-    node.  Ordering is Spark's string order, which is code-point order.
+    Labels start as the node itself and only decrease.  Each round offers the least label
+    among a node's neighbours to the node and also to the node that its current label names,
+    then replaces every label by the label of the node it names.  The second offer joins whole
+    trees of labels at once, so rounds grow with the logarithm of the longest path.  At the
+    fixed point every edge joins equal labels, and the only label left in a component is its
+    least node.  Ordering is Spark's, which for text is code-point order.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    # Cached but not pre-partitioned: a node holding a large share of all edges then sits in
-    # a shuffle each round, where adaptive execution can split it, rather than in one
-    # fixed cached partition.
-    e = undirected_edges(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored but not pre-partitioned: a node holding a large share of all edges then sits in
+    # a shuffle each round, where adaptive execution can split it.
+    e = undirected_edges(edges, src, dst).checkpoint()
     labels = e.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
     while True:
-        neighbour_min = (
-            e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
+        offers = (
+            e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
             .groupBy(F.col("src").alias("node"))
-            .agg(F.min("nl").alias("nl"))
+            .agg(F.min("offer").alias("offer"))
         )
-        propagated = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        near = labels.join(offers, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("label")
         )
-        jumped = (
-            propagated.join(
-                propagated.select(F.col("node").alias("label"), F.col("label").alias("parent")),
-                "label",
-            )
-            .select("node", F.least("label", "parent").alias("label"))
-        )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        # The old label comes with the node's own row only; offers to other nodes carry none.
+        passed_on = near.select(F.col("old").alias("node"), F.lit(None).alias("old"), "label")
+        lowered = near.unionByName(passed_on).groupBy("node").agg(
+            F.max("old").alias("old"), F.min("label").alias("label")
         )
-        labels = new_labels
-        if changed == 0:
-            break
-    e.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+        parents = lowered.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        jumped = lowered.join(parents, "label").select(
+            "node", "old", F.least("label", "parent").alias("label")
+        ).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(
