@@ -8,10 +8,10 @@ sketch of a union is the greater of both registers.
 1. Texts with equal sets form a class, so copies are one node from here on.
 2. Classes that agree in eight registers at once share a bucket; there are 40 choices of eight,
    so a pair over the limit misses every bucket about once in ten thousand times.
-3. Each member is compared with two leaders of its bucket, not with all others.  Pairs first
+3. Each member is compared with the leader of its bucket, not with all others.  Pairs first
    have to look similar enough by the likelihood of their registers; the whole sets then decide.
 4. Links give components.  Where a bucket still holds several components, all pairs between
-   them are compared, so a link between two members that are unlike their leaders is found too.
+   them are compared, so a link between two members that are unlike their leader is found too.
 
 Stages are written to the shared checkpoint folder and read back, so a lost executor costs the
 tasks it ran, and nothing larger than a count reaches the driver.
@@ -33,6 +33,8 @@ from patentlake.runtime import work_dir
 REGISTERS, BANDS, BAND_REGISTERS = 128, 40, 8
 BASE, RATE = 1.001, 20.0
 ALIKE_PERCENT = 85
+#: Up to so many nodes, the list of texts to compare is sent to all tasks.
+BROADCAST_NODES = 4_000_000
 #: Five standard errors of the estimate from 128 registers.
 ESTIMATE_MARGIN = 5 * (0.85 * 0.15 / REGISTERS) ** 0.5
 
@@ -148,12 +150,12 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the distinct pairs ``a, b`` of classes whose sets are alike."""
+def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of the distinct pairs ``a, b`` of nodes whose sets are alike."""
 
     def side(name: str) -> DataFrame:
-        return classes.select(
-            F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")
+        return nodes.select(
+            F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")
         )
 
     estimated = F.arrow_udf(_estimated, "double")
@@ -163,14 +165,13 @@ def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
         .where(estimated("sketch_a", "sketch_b", "n_a", "n_b") >= ALIKE_PERCENT / 100 - ESTIMATE_MARGIN)
         .select("a", "b")
     ).checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    texts = (
-        rows.select("class", "text").join(wanted, "class", "leftsemi")
-        .groupBy("class").agg(F.first("text").alias("text"))
-    )
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("place")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_NODES:  # 8 bytes each; beyond, texts are shuffled to them
+        wanted = F.broadcast(wanted)
+    texts = rows.select("place", "text").join(wanted, "place", "leftsemi")
     return (
-        likely.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
+        likely.join(texts.select(F.col("place").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("place").alias("b"), F.col("text").alias("text_b")), "b")
         .where(F.arrow_udf(_alike, "boolean")("text_a", "text_b"))
         .select("a", "b")
         .checkpoint()
@@ -187,52 +188,47 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """
     folder = work_dir(df.sparkSession, "near-duplicates")
     added = ("n_shingles", "component_id", "kept")
-    rows = _stored(
+    stored = _stored(
         df.drop(*added).select(F.struct("*").alias("row"), F.arrow_udf(_sketched, SKETCHED)(F.col(text)).alias("s"))
         .select("row", "s.*", F.monotonically_increasing_id().alias("place")),
         f"{folder}/rows",
     )
-    texts = rows.where(F.col("class").isNotNull()).select(
-        "class", "n", "sketch", "keys", F.col(f"row.{text}").alias("text")
+    rows = stored.select(
+        "place", "class", "n", "sketch", "keys", F.col(f"row.{text}").alias("text"), F.col(f"row.{key}").alias("id")
     )
-    classes = _stored(
-        texts.groupBy("class").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "keys"))),
-        f"{folder}/classes",
+    # A node stands for all texts with equal sets; its number is the place of the first of them.
+    firsts = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("place").alias("node"))
+    nodes = _stored(
+        firsts.join(rows.select(F.col("place").alias("node"), "n", "sketch", "keys"), "node"), f"{folder}/nodes"
     )
-    members = classes.select("class", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    buckets = _stored(members.join(shared.where("low != high"), "key"), f"{folder}/buckets")
-    to_leaders = buckets.select("class", F.explode(F.array("low", "high")).alias("leader"))
-    pairs = to_leaders.where("class != leader").select(
-        F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")
-    ).distinct()
-    links = _links(pairs, classes, texts)
+    members = nodes.select("node", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    buckets = _stored(members.join(shared.where("leader != last").drop("last"), "key"), f"{folder}/buckets")
+    pairs = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    links = _links(pairs, nodes, rows)
     found = connected_components(links, "a", "b")
 
-    component = F.coalesce("component", "class").alias("component")
-    placed = buckets.select("key", "class").join(
-        found.withColumnRenamed("node", "class"), "class", "left"
-    ).select("key", "class", component)
+    component = F.coalesce("component", "node").alias("component")
+    placed = buckets.join(found, "node", "left").select("key", "node", component)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_buckets = placed.join(mixed.where("low != high").select("key"), "key", "leftsemi").checkpoint()
     x, y = open_buckets.alias("x"), open_buckets.alias("y")
     across = x.join(y, F.expr("x.key = y.key AND x.component < y.component")).select(
-        F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     ).distinct()
-    late = _links(across.join(pairs, ["a", "b"], "leftanti"), classes, texts)
+    late = _links(across.join(pairs, ["a", "b"], "leftanti"), nodes, rows)
     if not late.isEmpty():
         found = connected_components(links.unionByName(late), "a", "b")
 
-    own = rows.join(found.withColumnRenamed("node", "class"), "class", "left").select(
-        "row", "n", "place", component
-    )
-    first = own.where(F.col("component").isNotNull()).groupBy("component").agg(
-        F.min(F.struct(F.col(f"row.{key}").isNull().alias("last"), F.col(f"row.{key}").alias("id"), "place")).alias("first")
-    )
+    of_class = nodes.select("class", "node").join(found, "node", "left").select("class", component)
+    own = rows.select("place", "id", "n", "class").join(of_class, "class", "left")
+    rank = F.struct(F.col("id").isNull().alias("last"), "id", "place")
+    first = own.where(F.col("component").isNotNull()).groupBy("component").agg(F.min(rank).alias("first"))
     alone = F.col("first").isNull()
-    return own.join(first, "component", "left").select(
-        "row.*",
+    verdicts = own.join(first, "component", "left").select(
+        "place",
         F.col("n").alias("n_shingles"),
-        F.when(alone, F.col(f"row.{key}")).otherwise(F.col("first.id")).alias("component_id"),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
         (alone | (F.col("place") == F.col("first.place"))).alias("kept"),
     )
+    return stored.select("row", "place").join(verdicts, "place").select("row.*", *added)
