@@ -8,10 +8,13 @@ sketch of a union is the greater of both registers.
 1. Texts with equal sets form a class, so copies are one node from here on.
 2. Classes that agree in eight registers at once share a bucket; there are 40 choices of eight,
    so a pair over the limit misses every bucket about once in ten thousand times.
-3. Each member is compared with the leader of its bucket, not with all others.  Pairs first
+3. Each member is compared with the leader of its bucket, not with all others.  The leader is
+   the member that shares most buckets with others, such as the text that all were copied from.  Pairs first
    have to look similar enough by the likelihood of their registers; the whole sets then decide.
-4. Links give components.  Where a bucket still holds several components, all pairs between
-   them are compared, so a link between two members that are unlike their leader is found too.
+4. Links give components.  Where a bucket still holds several components, pairs between them are
+   compared too, so a link between two members that are unlike their leader is not lost.  Runs of
+   words that only one of them has cannot be shared, which rules out most of these pairs before
+   they are formed.
 
 Stages are written to the shared checkpoint folder and read back, so a lost executor costs the
 tasks it ran, and nothing larger than a count reaches the driver.
@@ -145,11 +148,39 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _elements(texts: pa.Array) -> pa.Array:
+    return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+
+
 def _stored(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
+def _texts_of(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """``place, text`` of the rows at some places."""
+    wanted = places.distinct().checkpoint()
+    if wanted.count() <= BROADCAST_NODES:  # 8 bytes each; beyond, texts are shuffled to them
+        wanted = F.broadcast(wanted)
+    return rows.select("place", "text").join(wanted, "place", "leftsemi")
+
+
+def _shareable(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """``node, n, common``: set size, and how many elements occur in another of the nodes."""
+    nodes = members.select("node").distinct()
+    elements = F.arrow_udf(_elements, "array<long>")("text")
+    sets = _texts_of(nodes.select(F.col("node").alias("place")), rows).select("place", elements.alias("set"))
+    own = (
+        sets.select("place", F.explode("set").alias("element"))
+        .groupBy("element").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("node"))
+        .where("times = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    )
+    sizes = rows.select(F.col("place").alias("node"), "n").join(nodes, "node", "leftsemi")
+    return sizes.join(own, "node", "left").select(
+        "node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")
+    )
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the distinct pairs ``a, b`` of nodes whose sets are alike."""
 
@@ -165,10 +196,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
         .where(estimated("sketch_a", "sketch_b", "n_a", "n_b") >= ALIKE_PERCENT / 100 - ESTIMATE_MARGIN)
         .select("a", "b")
     ).checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("place")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_NODES:  # 8 bytes each; beyond, texts are shuffled to them
-        wanted = F.broadcast(wanted)
-    texts = rows.select("place", "text").join(wanted, "place", "leftsemi")
+    texts = _texts_of(likely.select(F.explode(F.array("a", "b")).alias("place")), rows)
     return (
         likely.join(texts.select(F.col("place").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("place").alias("b"), F.col("text").alias("text_b")), "b")
@@ -202,18 +230,27 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
         firsts.join(rows.select(F.col("place").alias("node"), "n", "sketch", "keys"), "node"), f"{folder}/nodes"
     )
     members = nodes.select("node", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    buckets = _stored(members.join(shared.where("leader != last").drop("last"), "key"), f"{folder}/buckets")
-    pairs = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = _stored(members.join(sizes, "key"), f"{folder}/shared")
+    reach = shared.groupBy("node").agg(F.sum("size").alias("reach"))
+    reaching = shared.select("key", "node").join(reach, "node")
+    leaders = reaching.groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
+    buckets = _stored(shared.select("key", "node").join(leaders, "key"), f"{folder}/buckets")
+    pairs = buckets.where("node != leader").select(
+        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")
+    ).distinct()
     links = _links(pairs, nodes, rows)
     found = connected_components(links, "a", "b")
 
     component = F.coalesce("component", "node").alias("component")
     placed = buckets.join(found, "node", "left").select("key", "node", component)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = placed.join(mixed.where("low != high").select("key"), "key", "leftsemi").checkpoint()
+    unsettled = placed.join(mixed.where("low != high").select("key"), "key", "leftsemi").checkpoint()
+    open_buckets = unsettled.join(_shareable(unsettled, rows), "node").checkpoint()
     x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    across = x.join(y, F.expr("x.key = y.key AND x.component < y.component")).select(
+    most = "least(x.common, y.common)"
+    could_link = f"100 * {most} >= {ALIKE_PERCENT} * (x.n + y.n - {most})"
+    across = x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {could_link}")).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     ).distinct()
     late = _links(across.join(pairs, ["a", "b"], "leftanti"), nodes, rows)
