@@ -29,7 +29,7 @@ class PieceTokens:
     memory is cleared and filled anew, which costs time but never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 250_000):
         self._encode, self._max = encode, max_pieces
         self._clear()
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
-from patentlake.llm.piecewise import PieceTokens, joined
+from patentlake.llm.piecewise import PieceTokens, Tokens, joined
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -124,6 +125,18 @@ class TokenFile:
         return ids[begin:begin + int(self.index["n_tokens"][row])]
 
 
+#: Marks that these tokenizers always split from a letter or digit before them.
+MARKS = ",.;:!?|%$#&*"
+
+
+def word_and_marks(word: str) -> list[str]:
+    """A word and the marks at its end, if they share no token; ASCII in lower case."""
+    if word.isascii():
+        word = word.lower()
+    core = word.rstrip(MARKS)
+    return [core, word[len(core):]] if len(core) < len(word) and core[-1:].isalnum() else [word]
+
+
 @lru_cache(maxsize=1)
 def _word_tokens(definition: str) -> PieceTokens:
     from tokenizers import Tokenizer
@@ -131,10 +144,13 @@ def _word_tokens(definition: str) -> PieceTokens:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return joined([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    def encode(words: list[str]) -> Tokens:
+        parts = (words[at:at + 1000] for at in range(0, len(words), 1000))
+        encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return joined([array("i", e.ids) for part in encoded for e in part])
 
-    return PieceTokens(encode)
+    cores = PieceTokens(encode)
+    return PieceTokens(lambda words: cores([word_and_marks(word) for word in words]))
 
 
 def write_token_files(
@@ -142,8 +158,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all documents in ascending ``doc_id`` order into files under ``folder``.
 
-    The tokenizer must drop white space and never merge across it, so each distinct word is
-    encoded once.  ``end_id`` follows every document; null text is empty.  Null ids come first,
+    The tokenizer must ignore case, drop white space and never merge across it or between a word
+    and the marks after it, so each distinct word is encoded once.  ``end_id`` follows every document; null text is empty.  Null ids come first,
     and documents with equal ids are ordered by a hash of their text.  Returns the manifest:
     ``part, path, documents, tokens`` of each file, which is also stored in the folder.
     """
