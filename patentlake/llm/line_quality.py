@@ -36,7 +36,7 @@ OWN_FEATURES = len(_KINDS) + 5
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all non-empty lines, their lengths, and each text's first line (and the end).
+    """Features of all non-empty lines, their lengths without white space, and each text's first line (and the end).
 
     Columns: the share of each kind of character, log length, mean word length, the share of
     words equal to the word before, whether the line is short, and whether an earlier line of
@@ -74,7 +74,7 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         length < 30,
         seen,
     ])
-    return own, length, first
+    return own, length - count[:, 2], first
 
 
 def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
