@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number written float-style: digits, a dot, then one or more zeros.
-FLOAT_STYLE_NUMBER = r"^([0-9]+)\.0+$"
+FLOAT_STYLE_NUMBER = r"^([0-9]+)\.0+\z"
 
 # Letters that mark non-utility documents: design, plant, statutory invention
 # registration and defensive publication.  Reissues ("RE...") are kept.

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters counted as white space by the quality reports: space, tab, newline, return.
-BLANK_TEXT = r"^[ \t\n\r]+$"
+BLANK_TEXT = r"^[ \t\n\r]+\z"
 
 # Legal-form words dropped when matching organisation names, in plain order.  They are
 # matched as whole words at the end of the name, after punctuation is removed.
 LEGAL_FORM_WORDS = [
     "inc", "incorporated", "corp", "corporation", "co", "company", "ltd", "limited",
     "llc", "llp", "lp", "plc", "gmbh", "ag", "kg", "sa", "nv", "bv", "spa", "srl",
-    "ab", "as", "oy", "kk", "sas", "pty", "ltda",
+    "ab", "as", "oy", "kk", "kabushiki kaisha", "sas", "pty", "ltda",
 ]
 
 

@@ -12,6 +12,8 @@ splitting on the node-keyed joins.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     checkpoint_every: int = 3,
-    max_iterations: int = 2000,
     weight: str | None = None,
 ) -> DataFrame:
     """PageRank over directed edges without self-loops: ``node, rank``.
@@ -86,8 +87,8 @@ def pagerank(
 
     The weighted edge table is hash-partitioned by source once and cached, so each
     round shuffles only the rank vector (one row per node) and the partially aggregated
-    contributions - never the edges.  A round's plan refers to the previous ranks once, so
-    plans grow linearly between checkpoints, which come every ``checkpoint_every`` rounds.
+    contributions - never the edges.  The old rank of each node goes through the same aggregation,
+    so a round's change needs no further join.  Lineage is cut every ``checkpoint_every`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -123,20 +124,24 @@ def pagerank(
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = float(stats["d"] or 0) / n
     base = (1.0 - damping) / n
-    for iteration in range(1, max_iterations + 1):
+    # The change of a round is at most ``damping`` times that of the round before, and 2 at first.
+    rounds = math.ceil(math.log(tolerance / 2) / math.log(damping)) + 1
+    for iteration in range(1, rounds + 1):
         # Above the broadcast threshold the join reuses the edges' partitioning by source and
         # shuffles only the rank vector; below it, the planner broadcasts the smaller side.
         inflow = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
-            (F.col("rank") * F.col("w")).alias("c"),
+            F.lit(None).cast("double").alias("old"), (F.col("rank") * F.col("w")).alias("c"),
         )
+        before = ranks.select("node", "dangling", F.col("rank").alias("old"), F.lit(0.0).alias("c"))
         new_ranks = (
-            nodes.unionByName(inflow)
+            before.unionByName(inflow)
             .groupBy("node")
-            .agg(F.max("dangling").alias("dangling"), F.sum("c").alias("inflow"))
+            .agg(F.max("dangling").alias("dangling"), F.max("old").alias("old"), F.sum("c").alias("inflow"))
             .select(
                 "node",
                 "dangling",
+                "old",
                 (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling_mass / n))).alias("rank"),
             )
         )
@@ -144,22 +149,16 @@ def pagerank(
             new_ranks = new_ranks.checkpoint()
         else:
             new_ranks = new_ranks.persist(StorageLevel.MEMORY_AND_DISK)
-        step = (
-            new_ranks.join(ranks.select("node", F.col("rank").alias("old")), "node")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"),
-            )
-            .first()
-        )
+        step = new_ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"),
+        ).first()
         ranks.unpersist()
         ranks = new_ranks
         dangling_mass = float(step["dmass"] or 0.0)
         if float(step["delta"]) < tolerance:
-            result = ranks.select("node", "rank").checkpoint()
-            weighted.unpersist()
-            return result
+            break
+    result = ranks.select("node", "rank").checkpoint()
+    ranks.unpersist()
     weighted.unpersist()
-    raise RuntimeError(
-        f"PageRank did not reach an L1 change below {tolerance} in {max_iterations} rounds"
-    )
+    return result

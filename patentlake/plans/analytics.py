@@ -55,9 +55,12 @@ def assignee_forward_citations(spark: SparkSession, root: str) -> DataFrame:
 
 def build_inventor_patent_counts(inventor_links: DataFrame, patent_utility_temp: DataFrame) -> DataFrame:
     """Per inventor: distinct linked patents and first and last grant dates."""
-    pairs = inventor_links.select("inv_id", "inv_str", "pid").distinct()
+    # Repeated links are dropped after the join on the patent, so that a busy inventor's links
+    # are spread over tasks and counted there before they meet.
     return (
-        pairs.join(patent_utility_temp.select("pid", "grant_date"), "pid")
+        inventor_links.select("inv_id", "inv_str", "pid")
+        .join(patent_utility_temp.select("pid", "grant_date"), "pid")
+        .distinct()
         .groupBy("inv_id", "inv_str")
         .agg(
             F.count(F.lit(1)).alias("patents"),

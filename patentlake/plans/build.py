@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from patentlake.plans.model import OUTPUT_NAMES, TOP5_SORT, PatentTables
 from patentlake.sources import storage
-from patentlake.sources.tables import Sources
+from patentlake.sources.tables import SOURCE_TABLES, Sources, table_path
 from patentlake.sources.tsv import write_tsv
 
 MANIFEST_SCHEMA = StructType(
@@ -58,6 +58,9 @@ def check_output_names(names: Iterable[str]) -> list[str]:
     return requested
 
 
+QUARANTINE = "_quarantine/dangling_links"
+
+
 def output_path(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/{name}"
 
@@ -108,8 +111,8 @@ def _shared_tables(tables: PatentTables, names: list[str]) -> list[list[DataFram
     return [layer for layer in (first, second, third, fourth) if layer]
 
 
-def read_manifest_rows(spark: SparkSession, out_root: str, name: str) -> int | None:
-    """The recorded row count of a complete output, else ``None``."""
+def read_manifest_rows(spark: SparkSession, out_root: str, name: str, delivery: str) -> int | None:
+    """The recorded row count of a complete output of this delivery, else ``None``."""
     if not storage.is_complete(spark, output_path(out_root, name)):
         return None
     text = storage.read_text(spark, rows_marker_path(out_root, name))
@@ -119,10 +122,13 @@ def read_manifest_rows(spark: SparkSession, out_root: str, name: str) -> int | N
         record = json.loads(text)
     except ValueError:
         return None
-    return int(record["rows"]) if record.get("output") == name else None
+    current = record.get("output") == name and record.get("delivery") == delivery
+    return int(record["rows"]) if current else None
 
 
-def write_output(spark: SparkSession, tables: PatentTables, name: str, out_root: str) -> int:
+def write_output(
+    spark: SparkSession, tables: PatentTables, name: str, out_root: str, delivery: str
+) -> int:
     """Write one output, then its row-count marker; return its row count."""
     observed = Observation(f"rows_{name}")
     df = sorted_for_writing(name, tables.output(name)).observe(
@@ -131,7 +137,7 @@ def write_output(spark: SparkSession, tables: PatentTables, name: str, out_root:
     write_tsv(df, output_path(out_root, name))
     rows = int(observed.get["rows"])
     storage.write_new_text(
-        spark, rows_marker_path(out_root, name), json.dumps({"output": name, "rows": rows})
+        spark, rows_marker_path(out_root, name), json.dumps({"output": name, "rows": rows, "delivery": delivery})
     )
     return rows
 
@@ -148,14 +154,15 @@ def build_outputs(
     """Build and write the named outputs (all by default); return ``output, rows``.
 
     With ``resume=True`` complete outputs are kept and only missing or partial ones are
-    written.  Unknown names raise before anything is written.
+    written.  Outputs made from other source files, such as an older delivery, are not kept.  Unknown names raise before anything is written.
     """
     requested = check_output_names(OUTPUT_NAMES if names is None else names)
     tables = PatentTables(Sources(spark, sources_root))
+    delivery = storage.fingerprint(spark, [table_path(sources_root, name) for name in SOURCE_TABLES])
     counts: dict[str, int] = {}
     todo = []
     for name in requested:
-        rows = read_manifest_rows(spark, out_root, name) if resume else None
+        rows = read_manifest_rows(spark, out_root, name, delivery) if resume else None
         if rows is None:
             todo.append(name)
         else:
@@ -168,9 +175,9 @@ def build_outputs(
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for layer in layers:
                 list(pool.map(lambda df: df.count(), layer))
-            results = pool.map(lambda n: (n, write_output(spark, tables, n, out_root)), todo)
+            results = pool.map(lambda n: (n, write_output(spark, tables, n, out_root, delivery)), todo)
             counts.update(dict(results))
-        if quarantine:
+        if quarantine and (todo or not storage.is_complete(spark, f"{out_root.rstrip('/')}/{QUARANTINE}")):
             write_dangling_links(tables, out_root)
     finally:
         for df in shared:
@@ -182,7 +189,7 @@ def write_dangling_links(tables: PatentTables, out_root: str) -> None:
     """Write the links that the resolved link tables drop next to the outputs."""
     from patentlake.plans.quality import build_dangling_link_report
 
-    write_tsv(build_dangling_link_report(tables), f"{out_root.rstrip('/')}/_quarantine/dangling_links")
+    write_tsv(build_dangling_link_report(tables), f"{out_root.rstrip('/')}/{QUARANTINE}")
 
 
 def build_all(spark: SparkSession, root: str) -> DataFrame:

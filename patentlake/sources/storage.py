@@ -12,6 +12,8 @@ settings apply.  These calls run on the Spark driver only.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -67,3 +69,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files at or under ``paths``."""
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        found = []
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        digest.update("\n".join([path, *sorted(found)]).encode())
+    return digest.hexdigest()

@@ -9,7 +9,7 @@ sort before it, so no task ever has to see a whole table to number it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Columns every source must provide, in their natural order.  Extra columns are allowed.
@@ -49,10 +49,6 @@ POSITIONED_TABLES = ("patent", "assignee", "inventor")
 
 ROW = "_row"
 
-# Above this many files the per-file offset table is joined without a broadcast.
-_BROADCAST_FILE_LIMIT = 200_000
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -78,10 +74,9 @@ def with_row_position(df: DataFrame, name: str = ROW) -> DataFrame:
     offsets = per_file.select(
         "_pl_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_pl_offset")
     )
-    if len(files) <= _BROADCAST_FILE_LIMIT:
-        offsets = F.broadcast(offsets)
+    # As long as the file listing that the driver already holds, so it is always sent to the tasks.
     return (
-        marked.join(offsets, "_pl_file")
+        marked.join(F.broadcast(offsets), "_pl_file")
         .withColumn(name, F.col("_pl_offset") + F.col("_pl_index"))
         .drop("_pl_file", "_pl_index", "_pl_offset")
     )
@@ -91,8 +86,16 @@ def typed(name: str, df: DataFrame) -> DataFrame:
     """Cast the non-text source columns of ``df`` to their types where they are text."""
     types = SOURCE_TYPES.get(name, {})
     current = dict(df.dtypes)
+
+    def cast(c: str, t: str) -> Column:
+        if t == "double":
+            return F.col(c).try_cast(t)
+        # Whole numbers may be written float-style, as in ``0.0``.
+        number = F.col(c).try_cast("double")
+        return F.coalesce(F.col(c).try_cast(t), F.when(number == F.floor(number), number.try_cast(t)))
+
     casts = {
-        c: F.col(c).try_cast(t)
+        c: cast(c, t)
         for c, t in types.items()
         if c in current and current[c] == "string"
     }

@@ -93,6 +93,13 @@ def test_resume_finishes_a_stopped_build(spark, full_build):
     assert again == manifest
 
 
+def test_resume_rebuilds_outputs_of_an_older_delivery(spark):
+    out, names = _fresh_dir(), ["application", "patent_abstract"]
+    build_outputs(spark, data_dir("sf0.001"), out, names)
+    got = build_outputs(spark, data_dir("odd"), out, names, resume=True).collect()
+    assert got == build_outputs(spark, data_dir("odd"), _fresh_dir(), names).collect()
+
+
 def test_quarantine_holds_the_dropped_links(spark):
     from patentlake.plans.quality import build_dangling_link_report
 

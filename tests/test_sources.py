@@ -51,3 +51,10 @@ def test_text_staged_columns_get_their_types(spark):
     df = read_table(spark, folder, "cpc_lookup")
     assert dict(df.dtypes)["id"] == "bigint" and dict(df.dtypes)["level"] == "int"
     assert sorted((r.id, r.level) for r in df.collect()) == [(1, 3), (2, None)]
+
+
+def test_whole_numbers_may_be_written_float_style(spark):
+    from patentlake.sources.tables import typed
+
+    df = spark.createDataFrame([("0.0",), ("3",), ("0.5",), ("x",), (None,)], "sequence string")
+    assert [r.sequence for r in typed("rawinventor", df).collect()] == [0, 3, None, None, None]
