@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
+from patentlake.llm.batches import bound_text_batches
 
 REPEATS, PLACES = 24, 3
 #: Edits allowed for each word of a passage.
@@ -208,6 +209,7 @@ def passages_in(text: str | Column, benchmark: DataFrame, block_items: int = 20_
     held against all texts in the same pass over them.  Null and empty texts contain nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL").toArrow()
+    bound_text_batches(benchmark.sparkSession)
     context = benchmark.sparkSession.sparkContext
     found = []
     for at in range(0, max(1, len(items)), block_items):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
+from patentlake.llm.batches import bound_text_batches
 from patentlake.llm.labels import training_sample
 
 _LINES = textarrays.alphabet(b"\n")
@@ -170,6 +171,7 @@ def fit_lines(texts: pa.Array, labels: np.ndarray, rounds: int = 300, ridge: flo
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> LineField:
     """Fit the field on at most ``sample_rows`` documents that ``labels.quality`` marks."""
+    bound_text_batches(documents.sparkSession)
     sample = training_sample(documents, labels, "quality", sample_rows).toArrow()
     texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
     return fit_lines(texts, sample["label"].to_numpy())

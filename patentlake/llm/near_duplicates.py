@@ -13,8 +13,9 @@ sketch of a union is the greater of both registers.
    have to look similar enough by the likelihood of their registers; the whole sets then decide.
 4. Links give components.  Where a bucket still holds several components, pairs between them are
    compared too, so a link between two members that are unlike their leader is not lost.  Runs of
-   words that only one of them has cannot be shared, which rules out most of these pairs before
-   they are formed.
+   words that only one of them has cannot be shared.  All others are counted in 32 groups by
+   their hash, and two sets share no more of a group than the smaller count.  This bound rules
+   out most of these pairs before they are formed, and never one that is alike.
 
 Stages are written to the shared checkpoint folder and read back, so a lost executor costs the
 tasks it ran, and nothing larger than a count reaches the driver.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
+from patentlake.llm.batches import bound_text_batches
 from patentlake.operators.graph import connected_components
 from patentlake.runtime import work_dir
 
@@ -38,6 +40,8 @@ BASE, RATE = 1.001, 20.0
 ALIKE_PERCENT = 85
 #: Up to so many nodes, the list of texts to compare is sent to all tasks.
 BROADCAST_NODES = 4_000_000
+#: Elements are counted by their hash in so many groups.
+GROUPS = 32
 #: Five standard errors of the estimate from 128 registers.
 ESTIMATE_MARGIN = 5 * (0.85 * 0.15 / REGISTERS) ** 0.5
 
@@ -106,13 +110,14 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return np.take_along_axis(grid, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0]
 
 
-SKETCHED = "struct<n: long, class: binary, sketch: binary, keys: array<long>>"
+SKETCHED = "struct<n: long, class: binary, sketch: binary, keys: array<long>, groups: array<int>>"
 
 
 def _sketched(texts: pa.Array) -> pa.Array:
-    sizes, classes, sketches = [], [], []
+    sizes, classes, sketches, groups = [], [], [], []
     for elements in shingle_sets(texts):
         sizes.append(len(elements))
+        groups.append(np.bincount((elements % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS))
         if len(elements):
             scrambled = textarrays.mix(elements * np.uint64(3))
             both = np.array([elements.sum(dtype=np.uint64), scrambled.sum(dtype=np.uint64)])
@@ -128,8 +133,9 @@ def _sketched(texts: pa.Array) -> pa.Array:
             pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
             pa.array([s.tobytes() for s in stacked], pa.binary()),
             pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), pa.array(keys)),
+            pa.array(groups, pa.list_(pa.int32())),
         ],
-        ["n", "class", "sketch", "keys"],
+        ["n", "class", "sketch", "keys", "groups"],
     )
 
 
@@ -166,18 +172,24 @@ def _texts_of(places: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _shareable(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """``node, n, common``: set size, and how many elements occur in another of the nodes."""
+    """``node, n, common, groups``: set size, and the elements that occur in another of the nodes.
+
+    ``common`` counts these elements, ``groups`` counts them by group.
+    """
     nodes = members.select("node").distinct()
     elements = F.arrow_udf(_elements, "array<long>")("text")
     sets = _texts_of(nodes.select(F.col("node").alias("place")), rows).select("place", elements.alias("set"))
+    group = F.pmod("element", F.lit(GROUPS))
     own = (
         sets.select("place", F.explode("set").alias("element"))
         .groupBy("element").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("node"))
-        .where("times = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+        .where("times = 1").groupBy("node")
+        .agg(F.array(*(F.count_if(group == g).cast("int") for g in range(GROUPS))).alias("own"))
     )
-    sizes = rows.select(F.col("place").alias("node"), "n").join(nodes, "node", "leftsemi")
-    return sizes.join(own, "node", "left").select(
-        "node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")
+    sizes = rows.select(F.col("place").alias("node"), "n", "groups").join(nodes, "node", "leftsemi")
+    shared = F.when(F.col("own").isNull(), F.col("groups")).otherwise(F.zip_with("groups", "own", lambda a, b: a - b))
+    return sizes.join(own, "node", "left").select("node", "n", shared.alias("groups")).withColumn(
+        "common", F.aggregate("groups", F.lit(0), lambda total, count: total + count)
     )
 
 
@@ -214,6 +226,7 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     equal ones.  Rows without words are linked with nothing and kept.  A null key counts as
     greater than all others.  Columns of ``df`` with the new names are replaced.
     """
+    bound_text_batches(df.sparkSession)
     folder = work_dir(df.sparkSession, "near-duplicates")
     added = ("n_shingles", "component_id", "kept")
     stored = _stored(
@@ -222,7 +235,7 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
         f"{folder}/rows",
     )
     rows = stored.select(
-        "place", "class", "n", "sketch", "keys", F.col(f"row.{text}").alias("text"), F.col(f"row.{key}").alias("id")
+        "place", "class", "n", "sketch", "keys", "groups", F.col(f"row.{text}").alias("text"), F.col(f"row.{key}").alias("id")
     )
     # A node stands for all texts with equal sets; its number is the place of the first of them.
     firsts = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("place").alias("node"))
@@ -248,8 +261,11 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id") -> D
     unsettled = placed.join(mixed.where("low != high").select("key"), "key", "leftsemi").checkpoint()
     open_buckets = unsettled.join(_shareable(unsettled, rows), "node").checkpoint()
     x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    most = "least(x.common, y.common)"
-    could_link = f"100 * {most} >= {ALIKE_PERCENT} * (x.n + y.n - {most})"
+    in_groups = "aggregate(zip_with(x.groups, y.groups, (a, b) -> least(a, b)), 0, (total, count) -> total + count)"
+    could_link = " AND ".join(
+        f"{100 + ALIKE_PERCENT} * {most} >= {ALIKE_PERCENT} * (x.n + y.n)"
+        for most in ("least(x.common, y.common)", in_groups)
+    )
     across = x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {could_link}")).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     ).distinct()

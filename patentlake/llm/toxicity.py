@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
+from patentlake.llm.batches import bound_text_batches
 from patentlake.llm.labels import training_sample
 
 _WORDS = textarrays.alphabet(textarrays.PUNCTUATION, fold_case=True)
@@ -100,6 +101,7 @@ def fit_grams(
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> SparseLogit:
     """Fit on at most ``sample_rows`` documents that ``labels.toxic`` marks."""
+    bound_text_batches(documents.sparkSession)
     sample = training_sample(documents, labels, "toxic", sample_rows).toArrow()
     texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
     return fit_grams(texts, sample["label"].to_numpy())
