@@ -16,8 +16,9 @@ give the replacement character there.
 from __future__ import annotations
 
 import base64
-import re
 import uuid
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
-from patentlake.llm.piecewise import PieceTokens, Tokens, joined
+from patentlake.llm.batches import bound_text_batches
+from patentlake.llm.piecewise import BLOCK, PieceTokens, Tokens, cut_before_spaces, joined
 
 #: How the published vocabulary splits text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,7 +38,8 @@ _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
 #: The character that stands for each byte: itself if printable, else one from 256 on.
 BYTE_CHARACTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
 
-_BEFORE_WORD = re.compile(r"(?= \S)")
+#: ASCII white space, and the first bytes of all other white space.
+_MAY_BE_SPACE = bytes([*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,47 +79,88 @@ def piece_tokens(vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> P
     model = models.BPE(vocab=vocabulary, merges=merges, cache_capacity=0)
     pattern = regex.compile(SPLIT_PATTERN)
 
-    def merged(matches: list[str]) -> Tokens:
-        as_bytes = (m.encode().decode("latin-1").translate(BYTE_CHARACTERS) for m in matches)
-        return joined([[t.id for t in model.tokenize(m)] for m in as_bytes])
+    def encode(pieces: list[str]) -> Tokens:
+        return joined([
+            array("i", [t.id for m in pattern.findall(p) for t in model.tokenize(_as_characters(m))]) for p in pieces
+        ])
 
-    matches = PieceTokens(merged)
-    return PieceTokens(lambda pieces: matches([pattern.findall(p) for p in pieces]))
+    return PieceTokens(encode)
 
 
-def cut_before_words(text: str) -> list[str]:
-    """Pieces of a text that share no token."""
-    return _BEFORE_WORD.split(text) if text else []
+def _as_characters(text: str) -> str:
+    return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
+
+def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of texts that share no token, as ``PieceTokens`` takes them."""
+    return cut_before_spaces(texts, b" ", no_start=_MAY_BE_SPACE)
+
+
+def decoded(ids: np.ndarray, ends: np.ndarray, tokens: pa.Array) -> pa.Array:
+    """Texts of rows of ids; ``ends`` has the end of each row after a 0, ``tokens`` the bytes of each id."""
+    found = tokens.take(pa.array(ids))
+    places = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)[ends]
+    rows = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(places), found.buffers()[2]])
+    try:
+        return rows.cast(pa.string())
+    except pa.ArrowInvalid:  # broken characters
+        return pa.array([row.decode("utf-8", "replace") for row in rows.to_pylist()], pa.string())
 
 
 class ByteVocabulary:
     """Encodes and decodes text columns by one rank file; built on the driver, sent to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
+        bound_text_batches(spark)
         ranks = read_ranks(path)
         self._key = uuid.uuid4().hex
         self._definition = spark.sparkContext.broadcast(model_definition(ranks))
         by_rank = sorted(ranks, key=ranks.__getitem__)
         self._bytes = spark.sparkContext.broadcast(by_rank)
 
-    def encode(self, text: str | Column) -> Column:
-        """Token ids of each text; null and empty texts have none."""
+    def _encoder(self) -> Callable[[pa.Array], Iterator[Tokens]]:
         definition, key = self._definition, self._key
 
-        def ids(texts: pa.Array) -> pa.Array:
+        def encoded(texts: pa.Array) -> Iterator[Tokens]:
             if key not in _models:
                 _models.clear()
                 _models[key] = piece_tokens(*definition.value)
-            tokens = _models[key]
-            parts = []
-            for block in textarrays.blocks(texts):
-                found, counts = tokens([cut_before_words(t) for t in block.to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32())))
+            for block in textarrays.blocks(texts, BLOCK):
+                ids, counts = _models[key](*cut_before_words(block))
+                yield ids, np.append(0, np.cumsum(counts)).astype(np.int32)
+
+        return encoded
+
+    def encode(self, text: str | Column) -> Column:
+        """Token ids of each text; null and empty texts have none."""
+        encoded = self._encoder()
+
+        def ids(texts: pa.Array) -> pa.Array:
+            parts = [pa.ListArray.from_arrays(ends, pa.array(found)) for found, ends in encoded(texts)]
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         return F.arrow_udf(ids, "array<int>")(text)
 
+    def encode_and_decode(self, text: str | Column) -> Column:
+        """``ids`` as ``encode`` gives them and ``text`` as ``decode`` restores it from them.
+
+        Both in one Python worker, where two columns would take two at a time.
+        """
+        encoded, vocabulary = self._encoder(), self._bytes
+
+        def both(texts: pa.Array) -> pa.Array:
+            tokens = pa.array(vocabulary.value, pa.binary())
+            parts = [
+                pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, pa.array(ids)), decoded(ids, ends, tokens)], ["ids", "text"]
+                )
+                for ids, ends in encoded(texts)
+            ]
+            kind = pa.struct({"ids": pa.list_(pa.int32()), "text": pa.string()})
+            return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+        return F.arrow_udf(both, "struct<ids: array<int>, text: string>")(text)
+
     def starts(self, ids: str | Column) -> Column:
         """For each token, the character (from 0) in which its first byte lies."""
         vocabulary = self._bytes
@@ -138,12 +182,8 @@ class ByteVocabulary:
         vocabulary = self._bytes
 
         def texts(rows: pa.Array) -> pa.Array:
-            tokens = np.array(vocabulary.value, object)
-            flat = rows.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())])
-            return pa.array(
-                (b"".join(tokens[flat[a:b]]).decode("utf-8", "replace")
-                 for a, b in zip(ends, ends[1:], strict=False)), pa.string(),
-            )
+            flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+            return decoded(flat, ends, pa.array(vocabulary.value, pa.binary()))
 
         return F.arrow_udf(texts, "string")(ids)

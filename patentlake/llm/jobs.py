@@ -125,12 +125,12 @@ def document_byte_tokens(spark: SparkSession, root: str, tokenizers: str | None
     vocabulary = byte_tokens.ByteVocabulary(
         spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     )
-    encoded = _table(spark, root, "documents").select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", vocabulary.decode("ids")).select(
+    both = vocabulary.encode_and_decode("text").alias("both")
+    return _table(spark, root, "documents").select("doc_id", both).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"),
     )
 
 

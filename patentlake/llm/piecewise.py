@@ -1,8 +1,9 @@
 """Tokenize each distinct piece of text once.
 
 Most of a corpus is made of words that occur again and again.  Where a tokenizer never merges
-across certain boundaries, a text's tokens are those of its pieces, one after another.  The
-tokenizer then only sees pieces that a worker has not met yet; everything else is looked up.
+across certain boundaries, a text's tokens are those of its pieces, one after another.  Arrow
+finds the distinct pieces of a block of text and looks them up among the known ones; only
+pieces that a worker has not met yet become Python strings and go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -11,9 +12,14 @@ from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from patentlake.llm.textarrays import text_bytes
 
 Tokens = tuple[np.ndarray, np.ndarray]
+#: Bytes of text to look up at once.
+BLOCK = 1 << 22
 
 
 def joined(ids: Sequence[Sequence[int]]) -> Tokens:
@@ -22,47 +28,72 @@ def joined(ids: Sequence[Sequence[int]]) -> Tokens:
     return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
 
+def listed(texts: Sequence[Sequence[str]]) -> tuple[pa.Array, np.ndarray]:
+    """Lists of pieces as ``PieceTokens`` takes them."""
+    ends = np.cumsum([0, *map(len, texts)])
+    return pa.array(chain.from_iterable(texts), pa.string(), size=int(ends[-1])), ends
+
+
+def cut_before_spaces(texts: pa.Array, separators: bytes, no_start: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts, and the index of each text's first piece (and the end).
+
+    Texts are cut before every separator, unless it ends the text or one of the bytes
+    ``no_start`` follows.  The pieces share the memory of the texts.
+    """
+    data, offsets = text_bytes(texts)
+    separates, starts = np.zeros(256, bool), np.ones(256, bool)
+    separates[list(separators)], starts[list(no_start)] = True, False
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = separates[data[:-1]] & starts[data[1:]]
+    filled = offsets[1:] > offsets[:-1]
+    cut[offsets[1:][filled] - 1] = False
+    cut[offsets] = True
+    places = np.flatnonzero(cut)
+    first = np.searchsorted(places, offsets)
+    pieces = pa.StringArray.from_buffers(
+        len(places) - 1, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))
+    )
+    return pieces, first
+
+
 class PieceTokens:
     """Token ids of pieces, in one growing array with a range for each piece.
 
-    ``encode`` gives the ids of a list of pieces, as ``joined`` does.  Beyond ``max_pieces`` the
-    memory is cleared and filled anew, which costs time but never changes a result.
+    ``encode`` gives the ids of a list of pieces, as ``joined`` does.  A piece takes about 30
+    bytes.  Beyond ``max_pieces`` the memory is cleared and filled anew, which costs time but
+    never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 250_000):
+    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 1_500_000):
         self._encode, self._max = encode, max_pieces
         self._clear()
 
     def _clear(self) -> None:
-        self._place: dict[str, int] = {}
-        self._ids = np.empty(1 << 20, np.int32)
-        self._ends = np.zeros(1 << 16, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        ids, counts = self._encode(pieces)
-        at = len(self._place)
-        begin, stop = int(self._ends[at]), at + len(pieces)
-        if stop >= len(self._ends):
-            self._ends = np.resize(self._ends, 2 * stop)
-        if begin + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * (begin + len(ids)))
-        self._ends[at + 1:stop + 1] = begin + np.cumsum(counts)
-        self._ids[begin:begin + len(ids)] = ids
-        self._place.update(zip(pieces, range(at, stop), strict=True))
-
-    def __call__(self, texts: Sequence[Sequence[str]]) -> Tokens:
-        """Ids of all texts and how many each has; a text is its list of pieces."""
-        if len(self._place) > self._max:
+        self._known = pa.array([], pa.string())
+        self._ids = np.empty(0, np.int32)
+        self._ends = np.zeros(1, np.int64)
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Places of distinct pieces among the known ones, with unknown ones learned first."""
+        places = pc.index_in(pieces, value_set=self._known)
+        if places.null_count:
+            new = pieces.filter(places.is_null())
+            ids, counts = self._encode(new.to_pylist())
+            added = np.arange(len(self._known), len(self._known) + len(new), dtype=np.int32)
+            places = pc.replace_with_mask(places, places.is_null(), pa.array(added))
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = np.append(self._ids, ids)
+            self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(counts))
+        return places.to_numpy()
+
+    def __call__(self, pieces: pa.Array, first: np.ndarray) -> Tokens:
+        """Ids of all texts and how many each has; ``first`` has each text's first piece, and the end."""
+        if len(self._known) > self._max:
             self._clear()
-        new = set(chain.from_iterable(texts)).difference(self._place)
-        if new:
-            self._learn(list(new))
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        index = np.fromiter(
-            map(self._place.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum())
-        )
+        coded = pieces.dictionary_encode()
+        index = self._places(coded.dictionary)[coded.indices.to_numpy()]
         begin = self._ends[index]
         length = self._ends[index + 1] - begin
         ends = np.cumsum(length)
         ids = self._ids[np.repeat(begin - (ends - length), length) + np.arange(length.sum())]
-        return ids, np.diff(np.append(0, ends)[np.append(0, np.cumsum(sizes))])
+        return ids, np.diff(np.append(0, ends)[first])

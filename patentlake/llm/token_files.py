@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlake.llm import textarrays
-from patentlake.llm.piecewise import PieceTokens, Tokens, joined
+from patentlake.llm.batches import bound_text_batches
+from patentlake.llm.piecewise import BLOCK, PieceTokens, Tokens, cut_before_spaces, joined, listed
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -130,11 +131,11 @@ MARKS = ",.;:!?|%$#&*"
 
 
 def word_and_marks(word: str) -> list[str]:
-    """A word and the marks at its end, if they share no token; ASCII in lower case."""
+    """A word and the marks at its end, if they share no token; ASCII in lower case, without spaces around."""
     if word.isascii():
-        word = word.lower()
+        word = word.strip(" \t\n\v\f\r").lower()
     core = word.rstrip(MARKS)
-    return [core, word[len(core):]] if len(core) < len(word) and core[-1:].isalnum() else [word]
+    return [core, word[len(core):]] if len(core) < len(word) and core[-1:].lower()[-1:].isalnum() else [word]
 
 
 @lru_cache(maxsize=1)
@@ -145,12 +146,10 @@ def _word_tokens(definition: str) -> PieceTokens:
     tokenizer.encode_special_tokens = True
 
     def encode(words: list[str]) -> Tokens:
-        parts = (words[at:at + 1000] for at in range(0, len(words), 1000))
-        encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return joined([array("i", e.ids) for part in encoded for e in part])
+        return joined([array("i", tokenizer.encode(word, add_special_tokens=False).ids) for word in words])
 
     cores = PieceTokens(encode)
-    return PieceTokens(lambda words: cores([word_and_marks(word) for word in words]))
+    return PieceTokens(lambda words: cores(*listed([word_and_marks(word) for word in words])))
 
 
 def write_token_files(
@@ -167,6 +166,7 @@ def write_token_files(
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     vocabulary, spark = tokenizer.get_vocab_size(), documents.sparkSession
+    bound_text_batches(spark)
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +181,8 @@ def write_token_files(
                 files.open_output_stream(f"{base}/{name}", compression=None), vocabulary
             )
             done = 0
-            for block in textarrays.blocks(batch.column("text")):
-                ids, counts = words([t.replace("\n", " ").split(" ") for t in block.to_pylist()])
+            for block in textarrays.blocks(batch.column("text"), BLOCK):
+                ids, counts = words(*cut_before_spaces(block, textarrays.WHITESPACE))
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 writer.write(batch.column("doc_id").slice(done, len(block)), ids, counts)
                 done += len(block)
