@@ -53,10 +53,10 @@ def encode_as_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     vocabulary = byte_tokens.ByteVocabulary(
         spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     )
-    encoded = docs.withColumn("ids", vocabulary.encode("text"))
+    encoded = docs.withColumn("__both", vocabulary.encode_and_decode("text"))
     return encoded.select(
-        "doc_id", "source", "lang", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (vocabulary.decode("ids") == F.coalesce("text", F.lit(""))).alias("restored"),
+        "doc_id", "source", "lang", "__both.ids", F.size("__both.ids").cast("long").alias("n_tokens"),
+        (F.col("__both.text") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
 
 
