@@ -19,7 +19,7 @@ from patentlake.llm.textarrays import text_bytes
 
 Tokens = tuple[np.ndarray, np.ndarray]
 #: Bytes of text to look up at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 
 def joined(ids: Sequence[Sequence[int]]) -> Tokens:
@@ -64,7 +64,7 @@ class PieceTokens:
     never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], Tokens], max_pieces: int = 1_000_000):
         self._encode, self._max = encode, max_pieces
         self._clear()
 

@@ -2,7 +2,7 @@
 
 An *alphabet* gives every byte a random 64-bit value, or 0 where the byte separates words.
 A word's hash depends on its bytes and their order only, so it is the same in every text,
-task and run.  Work goes through the text in segments of about a megabyte, so temporary
+task and run.  Work goes through the text in segments of about 256 kB, so temporary
 arrays stay small however long a text is.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 WHITESPACE = bytes([32, *range(9, 14)])
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 _BASE = 0x9E3779B97F4A7C15
@@ -98,7 +98,7 @@ def placed_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.nd
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for begin, part, starts in segments(data, offsets, values):
         if len(starts):
-            size = 1 << max(20, len(part).bit_length())
+            size = max(SEGMENT, 1 << len(part).bit_length())
             terms = values[part] * _powers(size, _BASE)[:len(part)]
             sums = np.add.reduceat(terms, starts) * _powers(size, _BASE_INVERSE)[starts]
             hashes.append(mix(sums))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patentlake.llm import line_quality, textarrays, toxicity
+from patentlake.llm import byte_tokens, line_quality, piecewise, textarrays, toxicity
 
 ODD = pa.array([None, "", " \n\t\n", "word", "long " * 300_000, "same\nsame\nsame"])
 
@@ -67,3 +67,20 @@ def test_models_without_any_labelled_text_still_score():
     nothing = pa.array([], pa.string())
     assert line_quality.fit_lines(nothing, np.array([])).quality(pa.array(["a b"])).tolist() == [0.5]
     assert toxicity.fit_grams(nothing, np.array([])).probability(pa.array(["a b"])).tolist() == [0.5]
+
+
+def test_pieces_are_cut_before_words_only():
+    texts = pa.array(["a  b c ", "", None, " \n d", "é  　x y"])
+    pieces, first = piecewise.cut_before_spaces(texts, b" ", no_start=byte_tokens._MAY_BE_SPACE)
+    found = [pieces.to_pylist()[a:b] for a, b in zip(first, first[1:], strict=False)]
+    assert found == [["a ", " b", " c "], [], [], [" \n", " d"], ["é  　x", " y"]]
+
+
+def test_forgetting_pieces_changes_no_ids():
+    def encode(pieces):
+        return piecewise.joined([list(piece.encode()) for piece in pieces])
+
+    tokens = piecewise.PieceTokens(encode, max_pieces=2)
+    for texts in (["one two", "", "two three one"], ["four one"], ["one two", "five"]):
+        ids, counts = tokens(*piecewise.cut_before_spaces(pa.array(texts), b" "))
+        assert bytes(ids.tolist()).decode() == "".join(texts) and counts.tolist() == [len(t) for t in texts]

@@ -117,6 +117,8 @@ def test_byte_tokens_round_trip(spark, documents):
     vocabulary = byte_tokens.ByteVocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = documents.withColumn("ids", vocabulary.encode("text")).withColumn("back", vocabulary.decode("ids"))
+    for r in documents.select("text", vocabulary.encode_and_decode("text").alias("both")).collect():
+        assert (r.both.ids, r.both.text) == (tokenizer.encode(r.text or "", add_special_tokens=False).ids, r.text or "")
     for r in rows.withColumn("starts", vocabulary.starts("ids")).collect():
         encoded = tokenizer.encode(r.text or "", add_special_tokens=False)
         assert (r.ids, r.back) == (encoded.ids, r.text or "")
