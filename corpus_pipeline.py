@@ -27,8 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    return near_duplicates.near_duplicates(docs).where("kept").select(docs.columns)
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Near-duplicates share at least 80 % of their runs of five words.
+    """
+    found = near_duplicates.near_duplicates(docs, shingle_words=5, least_percent=80)
+    return found.where("kept").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def document_byte_tokens(spark: SparkSession, root: str, tokenizers: str | None
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose sets of three-word runs are at least 85 % alike."""
-    found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    found = near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=3, least_percent=85)
     return found.select(
         "doc_id", "n_shingles", "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"),

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from patentlake.llm import (
     byte_tokens,
     decontamination,
@@ -166,6 +167,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
+    base = [[f"w{k}x{j}" for j in range(400)] for k in range(2)]
+    longer = base[0] + [f"more{j}" for j in range(80)]  # 0.83 alike
+    scattered = [f"new{j}" if j % 40 == 20 else word for j, word in enumerate(base[1])]  # 0.78; 0.86 on three words
+    texts = [" ".join(words) for words in (base[0], longer, base[1], scattered)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(8)
     items = [" ".join(rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(40)) for _ in range(30)]
