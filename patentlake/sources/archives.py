@@ -6,8 +6,8 @@ quotes with inner quotes doubled, and null written as an empty field.
 
 A deflate stream cannot be split, so each member is parsed by one task: a DataFrame of
 ``(table, archive, member)`` rows goes through ``mapInArrow``, where each task streams its
-member with Arrow's CSV reader and numbers the records as it goes (``_row``; a quoted line
-break does not start a record).  All members are parsed concurrently in one job and
+member, cuts it at record ends, parses each piece with Arrow's CSV reader and numbers the
+records as it goes (``_row``; a quoted line break does not start a record).  All members are parsed concurrently in one job and
 written once, partitioned by table; every later job reads the staged Parquet.
 
 The driver only opens each archive's directory and the member's header line, to fail
@@ -20,9 +20,10 @@ from each machine's local disk.
 
 from __future__ import annotations
 
-import io
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ from pyspark.sql import functions as F
 from patentlake.sources.tables import POSITIONED_TABLES, SOURCE_COLUMNS, SOURCE_TABLES, ROW
 
 RAW_SCHEMA = "table string, _row long, values array<string>"
+PIECE_BYTES = 8 << 20
+
+#: A quote opens a field only at its start; elsewhere in an unquoted field it is a character.
+_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^\t\r\n]*+'
+#: As many whole records as there are; a carriage return at the end may still get its newline.
+_RECORDS = re.compile(rb"(?:" + _FIELD + rb"(?:\t" + _FIELD + rb")*+(?:\r?\n|\r(?=[^\n])))*+")
 
 
 def archive_path(archive_root: str, name: str) -> str:
@@ -69,6 +76,22 @@ def inspect_member(path: str, member: str) -> list[str]:
             return _split_header(fh.readline())
 
 
+def whole_records(stream: BinaryIO, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """Cut a stream at record ends into pieces of about ``size`` bytes.
+
+    A piece grows until it holds a whole record, however long that is.
+    """
+    rest = b""
+    while more := stream.read(max(size, len(rest))):
+        rest += more
+        end = _RECORDS.match(rest).end()
+        if end:
+            yield rest[:end]
+            rest = rest[end:]
+    if rest:
+        yield rest
+
+
 def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: parse each listed member into ``(table, _row, values)`` batches."""
     import pyarrow.compute as pc
@@ -79,23 +102,24 @@ def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             header, wanted = task["header"], task["wanted"]
             with _open_binary(task["archive"]) as raw, zipfile.ZipFile(raw) as archive:
                 with archive.open(task["member"]) as fh:
-                    reader = pacsv.open_csv(
-                        io.BufferedReader(fh, buffer_size=1 << 20),
-                        read_options=pacsv.ReadOptions(
-                            column_names=header, skip_rows=1, block_size=8 << 20
-                        ),
-                        parse_options=pacsv.ParseOptions(
-                            delimiter="\t", quote_char='"', double_quote=True,
-                            escape_char=False, newlines_in_values=True,
-                        ),
-                        convert_options=pacsv.ConvertOptions(
-                            column_types={h: pa.string() for h in header},
-                            strings_can_be_null=False,
-                            quoted_strings_can_be_null=False,
-                        ),
-                    )
+                    fh.readline()
                     offset = 0
-                    for chunk in reader:
+                    for piece in whole_records(fh):
+                        chunk = pacsv.read_csv(
+                            pa.BufferReader(piece),
+                            read_options=pacsv.ReadOptions(
+                                column_names=header, block_size=len(piece) + 1, use_threads=False
+                            ),
+                            parse_options=pacsv.ParseOptions(
+                                delimiter="\t", quote_char='"', double_quote=True,
+                                escape_char=False, newlines_in_values=True,
+                            ),
+                            convert_options=pacsv.ConvertOptions(
+                                column_types={h: pa.string() for h in header},
+                                strings_can_be_null=False,
+                                quoted_strings_can_be_null=False,
+                            ),
+                        )
                         n = chunk.num_rows
                         columns = []
                         for name in wanted:

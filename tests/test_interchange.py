@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentlake.plans import interchange
 from patentlake.plans.model import PatentTables
-from patentlake.sources.archives import ingest_archives
+from patentlake.sources.archives import ingest_archives, whole_records
 from patentlake.sources.tables import SOURCE_COLUMNS, SOURCE_TABLES, Sources
 from tests.conftest import data_dir, rows_of
 
@@ -75,6 +78,25 @@ def test_ingest_names_a_missing_member_or_column(spark):
         ingest_archives(spark, folder, folder + "/stage", ["patent"])
 
 
+def test_records_of_any_length_are_ingested(spark):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    long = "a\tb\n" * (5 << 20)
+    _write_archive(folder, "inventor", f'id\tname_first\tname_last\ni1\tA\tB\ni2\t"{long}"\tC\ni3\t5" D\tE\n')
+    staged = ingest_archives(spark, folder, folder + "/stage", ["inventor"])["inventor"]
+    found = staged.select("_row", "id", F.md5("name_first"), "name_last").orderBy("_row").collect()
+    firsts = [hashlib.md5(x.encode()).hexdigest() for x in ("A", long, '5" D')]
+    assert [tuple(r) for r in found] == [(0, "i1", firsts[0], "B"), (1, "i2", firsts[1], "C"), (2, "i3", firsts[2], "E")]
+
+
+def test_pieces_end_where_records_end():
+    records = [b'a\t"x\ny ""q"" \t"\r\n', b'5" b\tc\n', b'"""\n"\t\n', b"\t\n", b'd\t"e"']
+    for size in range(1, 40):
+        pieces = list(whole_records(io.BytesIO(b"".join(records)), size))
+        ends = {len(b"".join(records[:k])) for k in range(len(records) + 1)}
+        assert b"".join(pieces) == b"".join(records)
+        assert {len(b"".join(pieces[:k])) for k in range(len(pieces) + 1)} <= ends
+
+
 def _archive_sources(spark, root: str, folder: str) -> None:
     """Write every source table of ``root`` as ``<name>.tsv.zip`` in the output dialect."""
     from patentlake.sources.tsv import write_tsv
