@@ -64,10 +64,10 @@ def prior_strength(groups: DataFrame, least: float = 1.0, most: float = 1000.0)
     """How many pages the prior of a level is worth, by the method of moments.
 
     ``groups`` has ``good`` and ``n`` of each group.  Groups that differ no more than chance
-    explains give ``most``.
+    explains give ``most``; groups without pages say nothing.
     """
     share = F.col("good") / F.col("n")
-    s = groups.agg(
+    s = groups.where("n > 0").agg(
         F.sum("good").alias("good"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"),
         F.var_pop(share).alias("spread"), F.avg(1 / F.col("n")).alias("inverse"),
     ).first()
@@ -79,18 +79,22 @@ def prior_strength(groups: DataFrame, least: float = 1.0, most: float = 1000.0)
     return min(most, max(least, (chance - s["spread"]) / extra)) if extra > 0 else most
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Posterior ``mean`` and ``weight`` (pages, prior included) of each host's share of good pages.
 
     ``outcomes`` has ``host`` and ``good`` (0 or 1); rows with a null in either are left out.
+    ``others`` has more values of ``host`` to estimate.  Those without outcomes count no pages, so
+    they get the mean of their domain, else of their suffix, else of all pages.
     Counts are aggregated before anything is joined, so a host with a large share of all pages
     is one row from then on.  These counts are stored once, because fitting reads them often.
     """
     checkpoint_dir(outcomes.sparkSession)
     known = outcomes.where(F.col("good").isin(0, 1) & F.col("host").isNotNull())
-    hosts = known.groupBy("host").agg(
-        F.sum("good").cast("double").alias("good"), F.count(F.lit(1)).cast("double").alias("n")
-    ).select(
+    counted = known.select("host", F.col("good").cast("double").alias("good"), F.lit(1.0).alias("n"))
+    if others is not None:
+        none = F.lit(0.0)
+        counted = counted.unionByName(others.where("host IS NOT NULL").select("host", none.alias("good"), none.alias("n")))
+    hosts = counted.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).select(
         "host", "good", "n", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix")
     ).checkpoint()
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
@@ -127,16 +131,16 @@ def filter_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every page.
 
-    The longest fitting rule decides; without one, the host's reputation does.  Hosts that no
-    labelled page has are allowed.  Null urls and urls without ``://`` have an empty host.
+    The longest fitting rule decides; without one, the host's reputation does, which comes from
+    its domain, suffix or all pages if no labelled page has the host.  Null urls and urls without ``://`` have an empty host.
     Columns of ``pages`` with the new names are replaced.
     """
+    where = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
     doubtful = (
-        host_reputation(outcomes)
+        host_reputation(outcomes, where.select("host"))
         .where(upper_bound(F.col("mean"), F.col("weight")) < least_good)
         .select(F.col("host").alias("__blocked_host"))
     )
-    where = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
     rule, ruled = rule_for(F.col("host"), F.col("path"), rules)
     judged = F.when(F.col("__blocked_host").isNull(), "allow").otherwise("block")
     return (

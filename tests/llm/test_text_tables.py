@@ -231,6 +231,15 @@ def test_url_rules_come_before_reputation(spark):
     }
 
 
+def test_hosts_without_outcomes_take_the_closest_estimate(spark):
+    shares = {"a.bad.com": 0, "b.bad.com": 0, "a.fine.com": 1, "b.fine.com": 1, "a.worse.biz": 0, "b.worst.biz": 0}
+    outcomes = spark.createDataFrame([(h, good) for h, good in shares.items() for _ in range(40)], "host string, good int")
+    hosts = {"new.bad.com": "block", "new.fine.com": "allow", "new.biz": "block", "new.com": "allow", "new.org": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")
+    found = host_reputation.filter_urls(pages, outcomes, {}).collect()
+    assert {r.host: r.verdict for r in found} == hosts
+
+
 def test_digest_of_ids(spark):
     df = spark.createDataFrame([([1, 2],), ([],)], "ids array<int>")
     found = [r.c for r in df.select(token_files.ids_checksum(F.col("ids")).alias("c")).collect()]
