@@ -17,6 +17,8 @@ from patentlake.runtime import work_dir
 
 #: Documents that score less are rejected.
 LEAST_QUALITY = 0.3
+#: Benchmark passages with fewer words occur in ordinary text and reject no document.
+LEAST_LEAK_WORDS = 5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +38,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents that contain a benchmark passage of ``LEAST_LEAK_WORDS`` words or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = docs.withColumn("__passages", decontamination.passages_in("text", benchmark))
-    return found.where(F.size("__passages") == 0).drop("__passages")
+    leaks = F.exists("__passages", lambda p: p["words"] >= LEAST_LEAK_WORDS)
+    return found.where(~leaks).drop("__passages")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

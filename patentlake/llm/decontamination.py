@@ -9,6 +9,8 @@ places at a time, ``REPEATS`` times over, finds such pairs with high probability
 distance then decides.
 
 Windows in which too few words occur in any passage cannot match and skip the walk.
+
+Short passages are found as exact runs of words only, because with edits they occur by chance.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ EDIT_RATE = 0.2
 SPREAD = 1.5
 
 _WORDS = textarrays.alphabet(textarrays.PUNCTUATION)
-FOUND = "array<struct<item_id: long, word: int, edits: int>>"
+FOUND = "array<struct<item_id: long, word: int, edits: int, words: int>>"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,15 +86,25 @@ def padded(words: np.ndarray, first: np.ndarray, gap: int) -> tuple[np.ndarray,
     return out, place
 
 
+def run_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words."""
+    codes = codes.astype(np.uint64)
+    runs = len(codes) - size + 1
+    keys = codes[:runs]
+    for k in range(1, size):
+        keys = textarrays.mix(keys) + codes[k:k + runs]
+    return keys
+
+
 class Passages:
     """An index over benchmark passages that finds them in text columns.
 
-    Passages under ``least_words`` words are left out: so few words occur by chance.
+    Passages under ``least_words`` words are only found without edits.
     """
 
     def __init__(self, item_ids: list[int], texts: pa.Array, least_words: int = 8):
         hashes, first = _words(texts)
-        chosen = [k for k in range(len(texts)) if first[k + 1] - first[k] >= least_words]
+        chosen = [k for k in range(len(texts)) if first[k + 1] > first[k]]
         self.item_ids = [item_ids[k] for k in chosen]
         self.vocabulary = np.unique(hashes)
         self.maybe = np.zeros(1 << 16, bool)
@@ -104,6 +116,16 @@ class Passages:
         self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         rng = np.random.default_rng(5)
         by_length = sorted(range(len(self.items)), key=lambda k: len(self.items[k]))
+        #: For each number of words of short passages: their keys, and the passages of each key.
+        self.short: list[tuple[int, np.ndarray, list[list[int]]]] = []
+        for size in range(1, least_words):
+            of_key: dict[int, list[int]] = {}
+            for k in by_length:
+                if len(self.items[k]) == size:
+                    of_key.setdefault(int(run_keys(self.items[k], size)[0]), []).append(k)
+            if of_key:
+                self.short.append((size, np.array(sorted(of_key), np.uint64), [of_key[x] for x in sorted(of_key)]))
+        by_length = [k for k in by_length if len(self.items[k]) >= least_words]
         while by_length:
             shortest = len(self.items[by_length[0]])
             group = [k for k in by_length if len(self.items[k]) < SPREAD * shortest]
@@ -134,7 +156,7 @@ class Passages:
         """Passages, and the words from which on a walk agrees with theirs."""
         total = np.append(0, np.cumsum(codes > 0))
         ends = np.repeat(first[1:], np.diff(first))
-        words, place = padded(codes, first, max(len(walk.coins) for walk in self.groups))
+        words, place = padded(codes, first, max((len(walk.coins) for walk in self.groups), default=0))
         for walk, (keys, order, maybe) in zip(self.groups, self.tables, strict=True):
             begin = np.arange(len(codes))
             least = walk.shortest * (1 - EDIT_RATE * SPREAD)
@@ -152,8 +174,25 @@ class Passages:
                         for item in np.unique(found):
                             yield walk.items[item], some[hit[there][found == item]]
 
+    def _find_short(
+        self, codes: np.ndarray, owner: np.ndarray, first: np.ndarray, found: list[dict[int, tuple[int, int]]]
+    ) -> None:
+        """Add the first exact copy of each short passage in each text."""
+        for size, keys, items in self.short:
+            begin = np.flatnonzero(codes[:max(0, len(codes) - size + 1)])
+            begin = begin[begin + size <= first[owner[begin] + 1]]
+            if not len(begin):
+                continue
+            runs = run_keys(codes, size)[begin]
+            at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+            hit = np.flatnonzero(keys[at] == runs)
+            once = hit[np.unique(owner[begin[hit]] * len(keys) + at[hit], return_index=True)[1]]
+            for place, key in zip(begin[once], at[once], strict=True):
+                for item in items[key]:
+                    found[owner[place]][item] = (0, int(place - first[owner[place]]))
+
     def find(self, texts: pa.Array) -> pa.Array:
-        """For each text the passages in it: item, a word near its start, and the edits."""
+        """For each text the passages in it: item, a word near its start, the edits, and its words."""
         rows: list[list[dict]] = []
         for block in textarrays.blocks(texts, textarrays.SEGMENT):
             hashes, first = _words(block)
@@ -166,11 +205,17 @@ class Passages:
                     near.setdefault(item, []).append(begin)
                 for item, begins in near.items():
                     self._verify(item, np.concatenate(begins), codes, owner, first, found)
+                self._find_short(codes, owner, first, found)
             rows += [
-                [{"item_id": self.item_ids[k], "word": w, "edits": e} for k, (e, w) in sorted(x.items())]
+                [
+                    {"item_id": self.item_ids[k], "word": w, "edits": e, "words": len(self.items[k])}
+                    for k, (e, w) in sorted(x.items())
+                ]
                 for x in found
             ]
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int32()), ("edits", pa.int32())]))
+        kind = pa.list_(pa.struct(
+            [("item_id", pa.int64()), ("word", pa.int32()), ("edits", pa.int32()), ("words", pa.int32())]
+        ))
         return pa.array(rows, kind)
 
     def _verify(
@@ -207,6 +252,7 @@ def passages_in(text: str | Column, benchmark: DataFrame, block_items: int = 20_
     ``benchmark`` has ``item_id`` and ``text``.  It is the stated set of queries: it is read on
     the driver and goes to the tasks in blocks of ``block_items`` passages, each of which is
     held against all texts in the same pass over them.  Null and empty texts contain nothing.
+    ``words`` is the length of the passage: a match of very few words may be chance.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL").toArrow()
     bound_text_batches(benchmark.sparkSession)

@@ -196,6 +196,20 @@ def test_changed_benchmark_passages_are_found(spark):
     assert found[200] == found[201] == found[202] == []
 
 
+def test_short_benchmark_passages_are_found_as_exact_words(spark, tmp_path):
+    items = ["Who wrote the old river song?", "river song", "River, song!", "", "stone"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["So: who wrote the OLD river song", "who wrote the new river song", "the river", "song river", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.read.parquet(f"{tmp_path}/benchmark.parquet")
+    found = docs.select("doc_id", decontamination.passages_in("text", benchmark).alias("p")).collect()
+    assert {r.doc_id: sorted((p.item_id, p.word, p.edits, p.words) for p in r.p) for r in found} == {
+        0: [(0, 1, 0, 6), (1, 5, 0, 2), (2, 5, 0, 2)], 1: [(1, 4, 0, 2), (2, 4, 0, 2)], 2: [], 3: [], 4: [],
+    }
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 3, 4]
+
+
 def test_personal_data_spans_and_redaction(spark):
     texts = [
         "Write to ann.b@mail.example.com or c@d.e, call +1 (017) 555-7713 now.",
