@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patentlake.llm import (
     byte_tokens,
     decontamination,
+    hash_tree,
     host_reputation,
     line_quality,
     near_duplicates,
@@ -167,3 +168,23 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["base"])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_hash_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Hash all documents into a tree, tamper with one in seven, and prove each against the root.
+
+    Tampering adds one to ``n_chars``; where that is null, nothing changes.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaf = hash_tree.row_digest(*fields)
+    fields[3] = fields[3] + 1
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    proved = hash_tree.hash_tree(_table(spark, root, "documents").select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf.alias("leaf"),
+        F.when(tampered, hash_tree.row_digest(*fields)).alias("current"),
+    ).withColumn("current", F.coalesce("current", "leaf")))
+    return proved.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+        F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        F.col("found").alias("folded_root"), (F.col("found") == F.col("root")).alias("verified"),
+    )
