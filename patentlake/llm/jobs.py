@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patentlake.llm import (
     byte_tokens,
+    centroid_clusters,
     decontamination,
     hash_tree,
     host_reputation,
@@ -188,3 +189,16 @@ def document_hash_tree(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
         F.col("found").alias("folded_root"), (F.col("found") == F.col("root")).alias("verified"),
     )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Group all embeddings of 64 finite components into 16 clusters of whole-number vectors."""
+    points = _table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), centroid_clusters.whole_numbers("embedding", 64, 64).alias("point")
+    ).where(F.col("point").isNotNull())
+    order = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    return centroid_clusters.cluster_vectors(points, first=order, k=16, rounds=3).select(
+        F.col("id").alias("vec_id"), F.col("cluster").cast("int").alias("cluster"), "distance",
+        "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
