@@ -24,6 +24,7 @@ from patentlake.llm import (
     shuffled_shards,
     token_files,
     toxicity,
+    vantage_trees,
 )
 from patentlake.llm.labels import held_out
 from patentlake.runtime import work_dir
@@ -202,3 +203,14 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
         "cluster_inertia", "inertia",
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings, by cosine, of every fiftieth one."""
+    vectors = _table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
+    index = vantage_trees.VantageIndex(vectors, length=64, most=6)
+    return index.nearest(F.col("id") % 50 == 0, k=5, factor=4.0).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("vec_id"), "score"
+    )
