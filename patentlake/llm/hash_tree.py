@@ -93,7 +93,8 @@ def _layers(nodes: DataFrame, folder: str) -> list[DataFrame]:
     while not layers or most > 1:
         path = f"{folder}/{len(layers)}"
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema)
-        blocks = nodes.groupBy("tree", F.shiftright("place", BLOCK_LEVELS))
+        # One key, so that blocks are dealt out one by one and not all of a large tree together.
+        blocks = nodes.groupBy(F.struct("tree", F.shiftright("place", BLOCK_LEVELS)).alias("block"))
         (
             blocks.applyInArrow(_block_paths, f"{fields}, siblings array<string>, top string")
             .write.option("compression", "zstd").parquet(path)
