@@ -2,8 +2,8 @@
 
 Most of a corpus is made of words that occur again and again.  Where a tokenizer never merges
 across certain boundaries, a text's tokens are those of its pieces, one after another.  Arrow
-finds the distinct pieces of a block of text and looks them up among the known ones; only
-pieces that a worker has not met yet become Python strings and go to the tokenizer.
+finds the distinct pieces of a block of text; their hashes are looked up among those of the known
+ones, whose text decides.  Only pieces that a worker has not met yet go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def cut_before_spaces(texts: pa.Array, separators: bytes, no_start: bytes = b"")
 class PieceTokens:
     """Token ids of pieces, in one growing array with a range for each piece.
 
-    ``encode`` gives the ids of a list of pieces, as ``joined`` does.  A piece takes about 30
+    ``encode`` gives the ids of a list of pieces, as ``joined`` does.  A piece takes about 40
     bytes.  Beyond ``max_pieces`` the memory is cleared and filled anew, which costs time but
     never changes a result.
     """
@@ -70,21 +70,31 @@ class PieceTokens:
 
     def _clear(self) -> None:
         self._known = pa.array([], pa.string())
+        # Hashes of the known pieces in order, and the place of each piece.
+        self._hashes, self._at = np.empty(0, np.int64), np.empty(0, np.int32)
         self._ids = np.empty(0, np.int32)
         self._ends = np.zeros(1, np.int64)
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Places of distinct pieces among the known ones, with unknown ones learned first."""
-        places = pc.index_in(pieces, value_set=self._known)
-        if places.null_count:
-            new = pieces.filter(places.is_null())
-            ids, counts = self._encode(new.to_pylist())
-            added = np.arange(len(self._known), len(self._known) + len(new), dtype=np.int32)
-            places = pc.replace_with_mask(places, places.is_null(), pa.array(added))
-            self._known = pa.concat_arrays([self._known, new])
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        places = np.append(self._at, 0)[np.searchsorted(self._hashes, hashes)]
+        known = np.zeros(len(texts), bool)
+        if len(self._known):
+            known = pc.equal(self._known.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(~known)
+        if len(new):
+            ids, counts = self._encode([texts[k] for k in new])
+            places[new] = np.arange(len(self._known), len(self._known) + len(new))
+            self._known = pa.concat_arrays([self._known, pieces.take(pa.array(new))])
+            new = new[np.argsort(hashes[new])]
+            gaps = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, gaps, hashes[new])
+            self._at = np.insert(self._at, gaps, places[new])
             self._ids = np.append(self._ids, ids)
             self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(counts))
-        return places.to_numpy()
+        return places
 
     def __call__(self, pieces: pa.Array, first: np.ndarray) -> Tokens:
         """Ids of all texts and how many each has; ``first`` has each text's first piece, and the end."""
