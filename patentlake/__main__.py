@@ -26,10 +26,7 @@ def _session() -> SparkSession:
 def _ingest(args) -> None:
     from patentlake.sources.archives import ingest_archives
 
-    spark = _session()
-    staged = ingest_archives(spark, args.archives, args.stage)
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(f"{args.stage.rstrip('/')}/{name}.parquet")
+    for name in ingest_archives(_session(), args.archives, args.stage):
         print(f"staged {name}")
 
 

@@ -33,9 +33,7 @@ def stage_from_archives(spark: SparkSession, archive_root: str, stage_root: str)
 
 def staged_patent(staged: dict[str, DataFrame]) -> DataFrame:
     """The staged patent source in its published column order."""
-    return staged["patent"].select("_row", *SOURCE_COLUMNS["patent"]).withColumn(
-        "_row", F.col("_row").cast("long")
-    )
+    return staged["patent"].select("_row", *(F.col(c).cast("string") for c in SOURCE_COLUMNS["patent"]))
 
 
 # ----- reference SQL ------------------------------------------------------------------------

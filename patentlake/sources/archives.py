@@ -4,11 +4,10 @@ Bulk sources arrive as ``<name>.tsv.zip`` archives holding a ``<name>.tsv`` memb
 tab-separated, a header line, fields with a tab, line break or quote wrapped in double
 quotes with inner quotes doubled, and null written as an empty field.
 
-A deflate stream cannot be split, so each member is parsed by one task: a DataFrame of
-``(table, archive, member)`` rows goes through ``mapInArrow``, where each task streams its
-member, cuts it at record ends, parses each piece with Arrow's CSV reader and numbers the
-records as it goes (``_row``; a quoted line break does not start a record).  All members are parsed concurrently in one job and
-written once, partitioned by table; every later job reads the staged Parquet.
+A deflate stream cannot be split, so one task inflates each member.  That is all it does: it
+cuts the text at record ends and numbers the records (``_row``; a quoted line break does not start
+a record).  The records are stored as they are, and then parsed into typed tables by as many tasks
+as their size asks for.  All members are read at the same time.
 
 The driver only opens each archive's directory and the member's header line, to fail
 early - naming the missing member or column - before any task starts.
@@ -22,22 +21,27 @@ from __future__ import annotations
 
 import re
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlake.sources.tables import POSITIONED_TABLES, SOURCE_COLUMNS, SOURCE_TABLES, ROW
+from patentlake.sources.tables import (
+    POSITIONED_TABLES, ROW, SOURCE_COLUMNS, SOURCE_TABLES, column_type, table_path, typed,
+)
+from patentlake.sources.tsv import READ_OPTIONS
 
-RAW_SCHEMA = "table string, _row long, values array<string>"
 PIECE_BYTES = 8 << 20
 
 #: A quote opens a field only at its start; elsewhere in an unquoted field it is a character.
 _FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^\t\r\n]*+'
 #: As many whole records as there are; a carriage return at the end may still get its newline.
-_RECORDS = re.compile(rb"(?:" + _FIELD + rb"(?:\t" + _FIELD + rb")*+(?:\r?\n|\r(?=[^\n])))*+")
+_RECORD = _FIELD + rb"(?:\t" + _FIELD + rb")*+"
+_RECORDS = re.compile(rb"(?:" + _RECORD + rb"(?:\r?\n|\r(?=[^\n])))*+")
+_ONE_RECORD = re.compile(rb"(" + _RECORD + rb")(?:\r?\n|\r|\Z)")
 
 
 def archive_path(archive_root: str, name: str) -> str:
@@ -58,7 +62,7 @@ def _open_binary(path: str):
 
 
 def _split_header(line: bytes) -> list[str]:
-    text = line.decode("utf-8").rstrip("\r\n")
+    text = line.decode("utf-8-sig").rstrip("\r\n")
     return [h[1:-1].replace('""', '"') if len(h) >= 2 and h[0] == h[-1] == '"' else h
             for h in text.split("\t")]
 
@@ -92,66 +96,45 @@ def whole_records(stream: BinaryIO, size: int = PIECE_BYTES) -> Iterator[bytes]:
         yield rest
 
 
-def _parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: parse each listed member into ``(table, _row, values)`` batches."""
-    import pyarrow.compute as pc
-    import pyarrow.csv as pacsv
+def split_records(piece: bytes) -> list[bytes]:
+    """The records of a piece without their line ends; blank lines are none."""
+    lines = [m[1] for m in _ONE_RECORD.finditer(piece)] if b'"' in piece else piece.splitlines()
+    return [line for line in lines if line]
 
+
+def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: inflate each listed member into ``table, _row, record``."""
     for batch in batches:
         for task in batch.to_pylist():
-            header, wanted = task["header"], task["wanted"]
             with _open_binary(task["archive"]) as raw, zipfile.ZipFile(raw) as archive:
                 with archive.open(task["member"]) as fh:
                     fh.readline()
                     offset = 0
                     for piece in whole_records(fh):
-                        chunk = pacsv.read_csv(
-                            pa.BufferReader(piece),
-                            read_options=pacsv.ReadOptions(
-                                column_names=header, block_size=len(piece) + 1, use_threads=False
-                            ),
-                            parse_options=pacsv.ParseOptions(
-                                delimiter="\t", quote_char='"', double_quote=True,
-                                escape_char=False, newlines_in_values=True,
-                            ),
-                            convert_options=pacsv.ConvertOptions(
-                                column_types={h: pa.string() for h in header},
-                                strings_can_be_null=False,
-                                quoted_strings_can_be_null=False,
-                            ),
-                        )
-                        n = chunk.num_rows
-                        columns = []
-                        for name in wanted:
-                            col = chunk.column(name)
-                            # An empty field is null in the staged table.
-                            columns.append(pc.if_else(pc.equal(col, ""), None, col))
-                        lists = _as_list_array(columns, n)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array([task["table"]] * n, pa.string()),
-                                pa.array(range(offset, offset + n), pa.int64()),
-                                lists,
-                            ],
-                            names=["table", ROW, "values"],
-                        )
-                        offset += n
-
-
-def _as_list_array(columns: list[pa.Array], n: int) -> pa.Array:
-    """Row-wise ``list<string>`` of the given equally long string columns."""
-    width = len(columns)
-    if width == 0:
-        return pa.array([[]] * n, pa.list_(pa.string()))
-    import numpy as np
-
-    flat = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
-    # Interleave the column values row by row: take from their concatenation by index.
-    stacked = pa.concat_arrays(flat)
-    order = (np.arange(width)[None, :] * n + np.arange(n)[:, None]).reshape(-1)
-    values = stacked.take(pa.array(order))
-    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, values)
+                        records = split_records(piece)
+                        yield pa.RecordBatch.from_pydict({
+                            "table": pa.repeat(task["table"], len(records)),
+                            ROW: pa.array(range(offset, offset + len(records)), pa.int64()),
+                            "record": pa.array(records, pa.binary()).cast(pa.string()),
+                        })
+                        offset += len(records)
+
+
+def parsed_records(records: DataFrame, name: str, header: Sequence[str]) -> DataFrame:
+    """The typed source table ``name`` from the ``record`` texts of a member with this header.
+
+    Columns are bound by name; known columns that the member lacks are null.
+    """
+    # Names may repeat or differ in case only, so fields are addressed by place.
+    fields = ", ".join(f"f{k} string" for k in range(len(header)))
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "encoding")}
+    parsed = records.select(ROW, F.from_csv("record", fields, options).alias("fields"))
+    columns = [
+        F.col(f"fields.f{header.index(c)}").alias(c) if c in header
+        else F.lit(None).cast(column_type(name, c)).alias(c)
+        for c in SOURCE_COLUMNS[name]
+    ]
+    return typed(name, parsed.select(*([ROW] if name in POSITIONED_TABLES else []), *columns))
 
 
 def ingest_archives(
@@ -159,41 +142,39 @@ def ingest_archives(
     archive_root: str,
     stage_root: str,
     tables: Iterable[str] = SOURCE_TABLES,
+    required: Mapping[str, Sequence[str]] = SOURCE_COLUMNS,
+    delivered_names: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Parse ``<archive_root>/<name>.tsv.zip`` for each table into ``<stage_root>``.
+    """Stage ``<archive_root>/<name>.tsv.zip`` of each table as ``<stage_root>/<name>.parquet``.
 
-    Returns the staged tables, each with the required columns (text, bound by header
-    name, never trimmed; empty fields null) and ``_row`` on the positioned tables.
+    Returns the staged tables: typed columns bound by header name, text never trimmed, empty
+    fields null, and ``_row`` on the positioned tables.  Columns that are not ``required`` may be
+    missing and are null then.  ``delivered_names`` says which tables arrive under other names.
     """
     names = list(dict.fromkeys(tables))
-    tasks = []
+    tasks, headers = [], {}
     for i, name in enumerate(names):
-        path = archive_path(archive_root, name)
-        member = f"{name}.tsv"
-        header = inspect_member(path, member)
-        required = SOURCE_COLUMNS[name]
-        missing = [c for c in required if c not in header]
+        delivered = (delivered_names or {}).get(name, name)
+        path, member = archive_path(archive_root, delivered), f"{delivered}.tsv"
+        headers[name] = inspect_member(path, member)
+        missing = [c for c in required[name] if c not in headers[name]]
         if missing:
-            raise ValueError(
-                f"member {member} of {path} lacks required column(s): {', '.join(missing)}"
-            )
-        tasks.append((i, name, path, member, header, required))
-    listing = spark.createDataFrame(
-        tasks, "task long, table string, archive string, member string, "
-        "header array<string>, wanted array<string>",
-    ).repartitionByRange(max(1, len(tasks)), "task")
-    raw_path = f"{stage_root.rstrip('/')}/_raw"
+            raise ValueError(f"member {member} of {path} lacks required column(s): {', '.join(missing)}")
+        tasks.append((i, name, path, member))
+    records_path = f"{stage_root.rstrip('/')}/_records"
     (
-        listing.select("table", "archive", "member", "header", "wanted")
-        .mapInArrow(_parse_members, RAW_SCHEMA)
-        .write.mode("overwrite")
-        .partitionBy("table")
-        .parquet(raw_path)
+        spark.createDataFrame(tasks, "task long, table string, archive string, member string")
+        .repartitionByRange(max(1, len(tasks)), "task")
+        .mapInArrow(_read_members, f"table string, {ROW} long, record string")
+        # Small row groups, so that many tasks can share one member's records.
+        .write.option("parquet.block.size", 16 << 20).partitionBy("table").parquet(records_path)
     )
-    raw = spark.read.parquet(raw_path)
-    staged = {}
-    for name in names:
-        cols = [F.col("values")[i].alias(c) for i, c in enumerate(SOURCE_COLUMNS[name])]
-        keep_row = [F.col(ROW)] if name in POSITIONED_TABLES else []
-        staged[name] = raw.where(F.col("table") == name).select(*keep_row, *cols)
-    return staged
+    stored = spark.read.schema(f"{ROW} long, record string, table string").parquet(records_path)
+
+    def stage(name: str) -> None:
+        records = stored.where(F.col("table") == name)
+        parsed_records(records, name, headers[name]).write.parquet(table_path(stage_root, name))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(stage, names))
+    return {name: spark.read.parquet(table_path(stage_root, name)) for name in names}

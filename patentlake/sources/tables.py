@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Columns every source must provide, in their natural order.  Extra columns are allowed.
+# Known columns of every source, in their natural order.  Extra columns are allowed.
 SOURCE_COLUMNS: dict[str, list[str]] = {
     "patent": ["id", "type", "number", "country", "date", "abstract", "title", "kind",
                "num_claims"],
@@ -34,6 +34,23 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
 
 SOURCE_TABLES = list(SOURCE_COLUMNS)
 
+# Columns that the outputs of the build are made of.  A source must have these; the others are
+# only read by single jobs.
+USED_COLUMNS: dict[str, list[str]] = {
+    "patent": ["type", "number", "date", "abstract", "title"],
+    "application": ["patent_id", "date"],
+    "assignee": ["id", "organization"],
+    "patent_assignee": ["patent_id", "assignee_id"],
+    "inventor": ["id", "name_first", "name_last"],
+    "patent_inventor": ["patent_id", "inventor_id", "location_id"],
+    "rawinventor": ["patent_id", "rawlocation_id", "sequence"],
+    "rawlocation": ["id", "city", "state", "country"],
+    "geo_location": ["id", "city", "state", "country"],
+    "uspatentcitation": ["patent_id", "citation_id"],
+    "cpc_current": ["patent_id", "subsection_id", "group_id"],
+    "cpc_lookup": ["id", "level", "class"],
+}
+
 # Source columns that are not text; staged text is cast to these types (invalid -> null).
 SOURCE_TYPES: dict[str, dict[str, str]] = {
     "patent": {"num_claims": "bigint"},
@@ -49,6 +66,10 @@ POSITIONED_TABLES = ("patent", "assignee", "inventor")
 
 ROW = "_row"
 
+def column_type(name: str, column: str) -> str:
+    return SOURCE_TYPES.get(name, {}).get(column, "string")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -103,15 +124,20 @@ def typed(name: str, df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table, checking its required columns; add ``_row`` where keyed."""
+    """Read one source table, checking its used columns; add ``_row`` where keyed.
+
+    Other known columns may be missing and are null then.
+    """
     df = spark.read.parquet(table_path(root, name))
-    required = SOURCE_COLUMNS.get(name, [])
-    missing = [c for c in required if c not in df.columns]
+    missing = [c for c in USED_COLUMNS.get(name, []) if c not in df.columns]
     if missing:
         raise ValueError(f"source table {name!r} lacks required column(s): {', '.join(missing)}")
     if name in POSITIONED_TABLES and ROW not in df.columns:
         df = with_row_position(df)
-    return typed(name, df)
+    absent = {
+        c: F.lit(None).cast(column_type(name, c)) for c in SOURCE_COLUMNS.get(name, []) if c not in df.columns
+    }
+    return typed(name, df.withColumns(absent))
 
 
 class Sources:
