@@ -2,33 +2,36 @@
 
 Layout under the output folder::
 
-    <out>/<name>/             the output: TSV part files, Spark's _SUCCESS marker, and
-                              _rows.json {"output": name, "rows": n} written after commit
-    <out>/_quarantine/dangling_links/   links the resolved link tables drop (optional)
-
-An output is *complete* when its folder holds both ``_SUCCESS`` and ``_rows.json``.  Spark's
-overwrite mode clears the folder before a write, so a marker never outlives the data it
-describes.  A stopped build leaves, at worst, a folder without one of the markers; resuming
-rebuilds exactly those outputs, keeps the complete ones, and changes nothing once
-everything is complete.  Readers of the text ignore files whose names start with ``_``.
+    <out>/<name>/                       a published output: TSV part files and its record
+    <out>/_quarantine/dangling_links/   links that the resolved link tables drop (optional)
+    <out>/_staging/<run>/<name>/        outputs that a run is writing
+    <out>/_replaced/<run>/<name>/       what a run replaced
+
+An output is written to the staging folder.  When it is whole, a record with its row count and the
+delivery it was made from is added, and only then the old version is moved away and the new one into its
+place.  A published output is therefore always complete.  Wherever a build stops, both versions
+still exist, or the old one alone; resuming first publishes what was complete, then builds the
+rest.  Nothing is deleted: ``_staging`` and ``_replaced`` can be cleared while no build runs.
+Readers of the text ignore files whose names start with ``_``.
 
 Row counts come from an ``Observation`` on the write itself, so no output is read twice.
-Shared intermediates (filed patents, resolved links, class tables, counts) are persisted
-once per build and materialised before the outputs are written concurrently.
+Tables that several of the requested outputs need are persisted once per build and materialised
+before the outputs are written concurrently.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from patentlake.plans.model import OUTPUT_NAMES, TOP5_SORT, PatentTables
+from patentlake.plans.model import OUTPUT_NAMES, TOP5_SORT, PatentTables, shared_tables
 from patentlake.sources import storage
 from patentlake.sources.tables import SOURCE_TABLES, Sources, table_path
 from patentlake.sources.tsv import write_tsv
@@ -65,8 +68,19 @@ def output_path(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/{name}"
 
 
-def rows_marker_path(out_root: str, name: str) -> str:
-    return f"{output_path(out_root, name)}/_rows.json"
+def record_path(folder: str, delivery: str) -> str:
+    """Where an output's folder says that it holds what this delivery gives."""
+    return f"{folder}/_made-from-{delivery[:16]}.json"
+
+
+def read_record(spark: SparkSession, folder: str, delivery: str) -> dict | None:
+    """``rows`` and ``filled`` of a complete output of this delivery, else ``None``."""
+    text = storage.read_text(spark, record_path(folder, delivery))
+    return json.loads(text) if text else None
+
+
+def write_record(spark: SparkSession, folder: str, delivery: str, record: dict) -> None:
+    storage.write_new_text(spark, record_path(folder, delivery), json.dumps(record))
 
 
 def sorted_for_writing(name: str, df: DataFrame) -> DataFrame:
@@ -82,64 +96,98 @@ def sorted_for_writing(name: str, df: DataFrame) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(F.col(key).desc_nulls_last(), *ties)
 
 
-def _shared_tables(tables: PatentTables, names: list[str]) -> list[list[DataFrame]]:
-    """Intermediates that feed more than one requested output, in dependency layers.
+def _filled(df: DataFrame) -> Column:
+    """How many fields of a row are neither null nor empty."""
+    full = [F.coalesce(F.col(f"`{c}`").cast("string") != "", F.lit(False)) for c in df.columns]
+    return sum((f.cast("long") for f in full), F.lit(0).cast("long"))
 
-    Each layer only depends on earlier layers, so materialising layer by layer computes
-    every shared table once even when a layer is materialised concurrently.
-    """
-    wanted = set(names)
-    first, second, third, fourth = [], [], [], []
-    if wanted - {"assignee", "inventor", "patent_abstract", "application", "patn_citation",
-                 "patent_utility_temp"}:
-        first.append(tables.patent_utility_temp)
-        second.append(tables.patent_utility)
-    if any("assignee" in n for n in wanted - {"assignee"}):
-        second.append(tables.assignee_links)
-    if any("inventor" in n for n in wanted - {"inventor"}):
-        second.append(tables.inventor_links)
-    if any("country" in n for n in wanted):
-        third.append(tables.patent_extra_info)
-    for level in (3, 4):
-        if any(n.startswith(f"cpc{level}_") for n in wanted):
-            third.append(tables.class_patents(level))
-        for kind, counts in (("assignee", tables.assignee_counts),
-                             ("inventor", tables.inventor_counts),
-                             ("country", tables.country_counts)):
-            if {f"cpc{level}_{kind}_cnts", f"cpc{level}_{kind}_cnts_top5"} <= wanted:
-                fourth.append(counts(level))
-    return [layer for layer in (first, second, third, fourth) if layer]
-
-
-def read_manifest_rows(spark: SparkSession, out_root: str, name: str, delivery: str) -> int | None:
-    """The recorded row count of a complete output of this delivery, else ``None``."""
-    if not storage.is_complete(spark, output_path(out_root, name)):
-        return None
-    text = storage.read_text(spark, rows_marker_path(out_root, name))
-    if not text:
-        return None
-    try:
-        record = json.loads(text)
-    except ValueError:
+
+def _table_to_write(tables: PatentTables, name: str) -> DataFrame:
+    if name == QUARANTINE:
+        from patentlake.plans.quality import build_dangling_link_report
+
+        return build_dangling_link_report(tables)
+    return sorted_for_writing(name, tables.output(name))
+
+
+class BuildRun:
+    """One run that writes outputs of one delivery into an output folder."""
+
+    def __init__(self, tables: PatentTables, delivery: str, out_root: str):
+        self.tables, self.spark, self.delivery = tables, tables.spark, delivery
+        self.out, self.run = out_root.rstrip("/"), uuid.uuid4().hex[:12]
+
+    def write(self, name: str) -> dict:
+        """Write one output into the staging folder; return its record."""
+        df, observed, folder = _table_to_write(self.tables, name), Observation(), self.staged(name)
+        rows, filled = F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_filled(df)), F.lit(0)).alias("filled")
+        write_tsv(df.observe(observed, rows, filled), folder, mode="error")
+        record = {key: int(observed.get[key]) for key in ("rows", "filled")}
+        write_record(self.spark, folder, self.delivery, record)
+        return record
+
+    def staged(self, name: str) -> str:
+        return f"{self.out}/_staging/{self.run}/{name}"
+
+    def publish(self, name: str, staged: str) -> None:
+        """Put a complete output in the place of the one before, which is kept aside."""
+        target = output_path(self.out, name)
+        if storage.exists(self.spark, target):
+            storage.move(self.spark, target, f"{self.out}/_replaced/{self.run}/{name}")
+        storage.move(self.spark, staged, target)
+
+    def finished(self, name: str, stopped_runs: list[str]) -> dict | None:
+        """The record of an output that is complete already, published now if it was not."""
+        if record := read_record(self.spark, output_path(self.out, name), self.delivery):
+            return record
+        for run in stopped_runs:
+            staged = f"{self.out}/_staging/{run}/{name}"
+            if record := read_record(self.spark, staged, self.delivery):
+                self.publish(name, staged)
+                return record
         return None
-    current = record.get("output") == name and record.get("delivery") == delivery
-    return int(record["rows"]) if current else None
-
-
-def write_output(
-    spark: SparkSession, tables: PatentTables, name: str, out_root: str, delivery: str
-) -> int:
-    """Write one output, then its row-count marker; return its row count."""
-    observed = Observation(f"rows_{name}")
-    df = sorted_for_writing(name, tables.output(name)).observe(
-        observed, F.count(F.lit(1)).alias("rows")
-    )
-    write_tsv(df, output_path(out_root, name))
-    rows = int(observed.get["rows"])
-    storage.write_new_text(
-        spark, rows_marker_path(out_root, name), json.dumps({"output": name, "rows": rows, "delivery": delivery})
-    )
-    return rows
+
+    def build(
+        self, names: list[str], resume: bool, parallelism: int = 8,
+        publish: Callable[[str, dict], dict] | None = None,
+        may_publish_staged: Callable[[str], bool] = lambda name: True,
+    ) -> dict[str, dict]:
+        """Write and publish the named outputs; return the record of each.
+
+        ``publish`` may take the place of plain publishing and add to the records.  Resuming first
+        publishes what stopped runs left complete, where ``may_publish_staged`` allows it.
+        """
+
+        def written(name: str) -> dict:
+            record = self.write(name)
+            if publish:
+                return publish(name, record)
+            self.publish(name, self.staged(name))
+            return record
+
+        records = {}
+        if resume:
+            stopped = storage.list_names(self.spark, f"{self.out}/_staging")
+            records = {n: r for n in names if (r := self.finished(n, stopped if may_publish_staged(n) else []))}
+        todo = [n for n in names if n not in records]
+        layers = [[self.tables.table(n) for n in layer] for layer in shared_tables(set(todo) - {QUARANTINE})]
+        shared = [df for layer in layers for df in layer]
+        try:
+            for df in shared:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for layer in layers:
+                    list(pool.map(lambda df: df.count(), layer))
+                records |= zip(todo, pool.map(written, todo), strict=True)
+        finally:
+            for df in shared:
+                df.unpersist()
+        return records
+
+
+def source_delivery(spark: SparkSession, sources_root: str) -> str:
+    """What tells the source files under ``sources_root`` from other ones."""
+    return storage.fingerprint(spark, [table_path(sources_root, name) for name in SOURCE_TABLES])
 
 
 def build_outputs(
@@ -153,43 +201,15 @@ def build_outputs(
 ) -> DataFrame:
     """Build and write the named outputs (all by default); return ``output, rows``.
 
-    With ``resume=True`` complete outputs are kept and only missing or partial ones are
-    written.  Outputs made from other source files, such as an older delivery, are not kept.  Unknown names raise before anything is written.
+    With ``resume=True`` complete outputs are kept and only missing ones are written.  Outputs made
+    from other source files, such as an older delivery, are not kept.  Unknown names raise before
+    anything is written.  With ``quarantine=True`` the links that the resolved link tables drop are
+    written too.
     """
     requested = check_output_names(OUTPUT_NAMES if names is None else names)
-    tables = PatentTables(Sources(spark, sources_root))
-    delivery = storage.fingerprint(spark, [table_path(sources_root, name) for name in SOURCE_TABLES])
-    counts: dict[str, int] = {}
-    todo = []
-    for name in requested:
-        rows = read_manifest_rows(spark, out_root, name, delivery) if resume else None
-        if rows is None:
-            todo.append(name)
-        else:
-            counts[name] = rows
-    layers = _shared_tables(tables, todo) if todo else []
-    shared = [df for layer in layers for df in layer]
-    try:
-        for df in shared:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for layer in layers:
-                list(pool.map(lambda df: df.count(), layer))
-            results = pool.map(lambda n: (n, write_output(spark, tables, n, out_root, delivery)), todo)
-            counts.update(dict(results))
-        if quarantine and (todo or not storage.is_complete(spark, f"{out_root.rstrip('/')}/{QUARANTINE}")):
-            write_dangling_links(tables, out_root)
-    finally:
-        for df in shared:
-            df.unpersist()
-    return spark.createDataFrame([(n, counts[n]) for n in requested], MANIFEST_SCHEMA)
-
-
-def write_dangling_links(tables: PatentTables, out_root: str) -> None:
-    """Write the links that the resolved link tables drop next to the outputs."""
-    from patentlake.plans.quality import build_dangling_link_report
-
-    write_tsv(build_dangling_link_report(tables), f"{out_root.rstrip('/')}/{QUARANTINE}")
+    run = BuildRun(PatentTables(Sources(spark, sources_root)), source_delivery(spark, sources_root), out_root)
+    records = run.build([*requested, *([QUARANTINE] if quarantine else [])], resume, parallelism)
+    return spark.createDataFrame([(n, records[n]["rows"]) for n in requested], MANIFEST_SCHEMA)
 
 
 def build_all(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ query over three of them) plans each shared table once.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,55 @@ TOP5_SORT = {
     "cpc4_country_cnts_top5": "cnts",
 }
 
+# Which tables of the build every table reads.  Those that only read sources are left out.
+READS = {
+    "patent_utility": ["patn_citation"],
+    "patent_assignee": ["assignee_links"],
+    "patent_inventor": ["inventor_links"],
+    "patent_extra_info": ["patent_utility"],
+    "patent_cpc": ["patent_utility"],
+}
+for _level in (3, 4):
+    _patents = f"class_patents{_level}"
+    READS |= {
+        f"patent_cpc{_level}": ["patent_cpc"],
+        _patents: ["patent_utility", f"patent_cpc{_level}"],
+        f"cpc{_level}_patent_info": [_patents],
+        f"cpc{_level}_patent_info_grant_date_top5": [_patents],
+        f"cpc{_level}_patent_info_citation_top5": [_patents],
+    }
+    for _kind, _links in (("assignee", "assignee_links"), ("inventor", "inventor_links"), ("country", "patent_extra_info")):
+        _counts = f"{_kind}_counts{_level}"
+        READS |= {
+            _counts: [_patents, _links],
+            f"cpc{_level}_{_kind}_cnts": [_counts],
+            f"cpc{_level}_{_kind}_cnts_top5": [_counts],
+        }
+
+
+def shared_tables(names: Iterable[str]) -> list[list[str]]:
+    """Tables that several tables need to build ``names``, each layer reading earlier ones only.
+
+    Writing an output counts as reading it.
+    """
+    readers, todo, depth = Counter(names), list(dict.fromkeys(names)), {}
+    while todo:
+        for read in READS.get(todo.pop(), []):
+            if not readers[read]:
+                todo.append(read)
+            readers[read] += 1
+
+    def depth_of(name: str) -> int:
+        if name not in depth:
+            depth[name] = 1 + max(map(depth_of, READS.get(name, [])), default=0)
+        return depth[name]
+
+    layers: dict[int, list[str]] = {}
+    for name, times in readers.items():
+        if times > 1:
+            layers.setdefault(depth_of(name), []).append(name)
+    return [layers[k] for k in sorted(layers)]
+
 
 class PatentTables:
     """Every dataset of the build over one set of sources."""
@@ -196,6 +247,13 @@ class PatentTables:
             memo[key] = make()
         return memo[key]
 
+    def table(self, name: str) -> DataFrame:
+        """An output as it is computed, or one of the tables behind the outputs."""
+        kind, level = name[:-1], name[-1:]
+        if kind in ("class_patents", "assignee_counts", "inventor_counts", "country_counts"):
+            return getattr(self, kind)(int(level))
+        return getattr(self, name) if name in ("assignee_links", "inventor_links") else self.output(name)
+
     # ----- public outputs ---------------------------------------------------------------
     def patent_info(self, level: int) -> DataFrame:
         return self.class_patents(level).select(*classes.PATENT_INFO_COLUMNS)

@@ -1,8 +1,8 @@
 """Small file-system checks on the cluster's storage, through Hadoop's FileSystem API.
 
 Used to recognise finished outputs (a ``_SUCCESS`` marker written at job commit), to list
-committed versions of stored tables, and to read and create small marker files.  Nothing
-here deletes or replaces data.
+committed versions of stored tables, to read and create small marker files, and to move finished
+folders into place.  Nothing here replaces data, and only folders of the running job are removed.
 
 The checks go through the session's Hadoop ``FileSystem`` rather than a Python file-system
 library, so a path resolves exactly as it did when Spark wrote it: a path without a scheme
@@ -47,6 +47,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that must be free."""
+    fs, src = _fs_and_path(spark, source)
+    _, dst = _fs_and_path(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(f"cannot move {source}: {target} exists")
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job itself has written and that nothing refers to."""
+    fs, p = _fs_and_path(spark, folder)
+    fs.delete(p, True)
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fails if it exists (never replaces a file)."""
     fs, p = _fs_and_path(spark, path)

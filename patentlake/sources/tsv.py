@@ -12,6 +12,8 @@ options would escape quotes with backslashes and trim values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 WRITE_OPTIONS = {
@@ -44,9 +46,9 @@ READ_OPTIONS = {
 }
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a folder of TSV part files in the output dialect."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).partitionBy(*partition_by).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
