@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentlake.functions.ids import grant_year
 from patentlake.operators.ranking import top_k_per_group
 from patentlake.plans import classes, geography
 from patentlake.plans.model import PatentTables
@@ -244,6 +245,32 @@ def unknown_class_codes(spark: SparkSession, root: str) -> DataFrame:
     return _level_frames(per_level)
 
 
+def build_class_entry_years(tables: PatentTables) -> DataFrame:
+    """First grant year of each class, and its patents in each of its first five years.
+
+    ``level, class_id, class, first_year, patents_y1 .. patents_y5``.  Patents are counted by year
+    before the first year is known, so a class is only a few rows then.
+    """
+    members = tables.patent_cpc_level(3).withColumn("level", F.lit(3)).unionByName(
+        tables.patent_cpc_level(4).withColumn("level", F.lit(4))
+    ).select("level", "class_id", "class", "pid").distinct()
+    year = F.when(F.col("grant_date").rlike("^[0-9]{4}"), grant_year("grant_date"))
+    dated = tables.patent_utility_temp.select("pid", year.alias("year")).where("year IS NOT NULL")
+    keys = ["level", "class_id", "class"]
+    yearly = members.join(dated, "pid").groupBy(*keys, "year").agg(F.count(F.lit(1)).alias("n"))
+    counts = F.map_from_entries(F.collect_list(F.struct("year", "n")))
+    found = yearly.groupBy(*keys).agg(F.min("year").alias("first_year"), counts.alias("counts"))
+    return found.select(*keys, "first_year", *(
+        F.coalesce(F.try_element_at("counts", F.col("first_year") + k), F.lit(0).cast("long")).alias(f"patents_y{k + 1}")
+        for k in range(5)
+    ))
+
+
+def class_entry_years(spark: SparkSession, root: str) -> DataFrame:
+    """When each technology class first appeared, and how it grew in its first five years."""
+    return build_class_entry_years(PatentTables.at(spark, root))
+
+
 # ----- reference SQL ------------------------------------------------------------------------
 
 ASSIGNEE_FORWARD_CITATIONS_SQL = f"""{BUILD_CTES_SQL},
@@ -334,3 +361,17 @@ SELECT CAST(c.level AS INTEGER) AS level, c.code, count(*) AS rows, count(DISTIN
 FROM codes c
 WHERE NOT EXISTS (SELECT 1 FROM cpc_lookup k WHERE k.level = c.level AND k."class" = c.code)
 GROUP BY c.level, c.code"""
+
+
+CLASS_ENTRY_YEARS_SQL = f"""{BUILD_CTES_SQL},
+M AS (
+  SELECT 3 AS level, class_id, "class", pid FROM PC3 UNION SELECT 4, class_id, "class", pid FROM PC4),
+Y AS (
+  SELECT M.*, CAST(substr(grant_date, 1, 4) AS INT) AS y FROM M JOIN T USING (pid)
+  WHERE regexp_matches(grant_date, '^[0-9]{{4}}')),
+F AS (SELECT *, min(y) OVER (PARTITION BY level, class_id) AS first_year FROM Y)
+SELECT level, class_id, "class", first_year,
+       count(*) FILTER (y = first_year) AS patents_y1, count(*) FILTER (y = first_year + 1) AS patents_y2,
+       count(*) FILTER (y = first_year + 2) AS patents_y3, count(*) FILTER (y = first_year + 3) AS patents_y4,
+       count(*) FILTER (y = first_year + 4) AS patents_y5
+FROM F GROUP BY ALL"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlake.plans.build import BuildRun, output_path, source_delivery, write_record
+from patentlake.plans.entities import utility_patents
 from patentlake.plans.model import OUTPUT_NAMES, PatentTables
 from patentlake.sources import storage
 from patentlake.sources.delivery import delivery_files, stage_delivery
-from patentlake.sources.tables import Sources
+from patentlake.sources.tables import ROW, Sources
 from patentlake.sources.tsv import read_tsv, write_tsv
 
 
@@ -44,6 +47,33 @@ def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select(*new.columns, change, copies).drop("__copy")
 
 
+def entity_keys(sources: Sources) -> DataFrame:
+    """``entity, source_id, key`` of all patents, organisations and inventors that have a key."""
+    tables = PatentTables(sources)
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(entity).alias("entity"), F.col(source_id).alias("source_id"), F.col(key).alias("key"))
+        for entity, df, source_id, key in (
+            ("patent", utility_patents(sources["patent"]), "id", ROW),
+            ("assignee", tables.clean_assignee, "asg_str", "asg_id"),
+            ("inventor", tables.clean_inventor, "inv_str", "inv_id"),
+        )
+    ])
+
+
+def map_keys(earlier: Sources, later: Sources) -> DataFrame:
+    """The integer keys of an earlier delivery beside those of a later one.
+
+    ``entity, source_id, old_key, new_key``, null where an entity has no key.  Keys are row positions and
+    shift between deliveries; ids of the source rows do not.  Rows that repeat an id are matched in
+    key order, so no key occurs twice.
+    """
+    copy = F.row_number().over(Window.partitionBy("entity", "source_id").orderBy("key"))
+    old, new = (entity_keys(sources).withColumn("copy", copy) for sources in (earlier, later))
+    return old.withColumnRenamed("key", "old_key").join(
+        new.withColumnRenamed("key", "new_key"), ["entity", "source_id", "copy"], "full"
+    ).select("entity", "source_id", "old_key", "new_key")
+
+
 def changes_path(out_root: str, delivery: str, name: str) -> str:
     """Where the changes of an output by a delivery are: ``change=added`` and ``change=removed``."""
     return f"{out_root.rstrip('/')}/_changes/{delivery[:16]}/{name}"

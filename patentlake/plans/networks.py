@@ -280,6 +280,41 @@ def citation_lag_by_class(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_inventor_assignee_moves(
+    inventor_links: DataFrame, assignee_links: DataFrame, patent_utility_temp: DataFrame, clean_assignee: DataFrame
+) -> DataFrame:
+    """Consecutive patents of an inventor without a common organisation.
+
+    ``inv_id, from_pid, to_pid, move_date, from_asg_id, from_assignee, to_asg_id, to_assignee``, one row
+    for each organisation before and each after.  Patents without an organisation are skipped.
+    """
+    owners = assignee_links.groupBy("pid").agg(F.collect_set("asg_id").alias("owners"))
+    history = (
+        inventor_links.select("pid", "inv_id").distinct().join(owners, "pid")
+        .join(patent_utility_temp.select("pid", "grant_date"), "pid")
+    )
+    career = Window.partitionBy("inv_id").orderBy("grant_date", "pid")
+    moves = (
+        history.withColumns({"from_pid": F.lag("pid").over(career), "before": F.lag("owners").over(career)})
+        .where(~F.arrays_overlap("before", "owners"))
+        .select("inv_id", "from_pid", F.col("pid").alias("to_pid"), F.col("grant_date").alias("move_date"),
+                F.explode("before").alias("from_asg_id"), "owners")
+        .withColumn("to_asg_id", F.explode("owners")).drop("owners")
+    )
+    names = clean_assignee.select("asg_id", "assignee")
+    return (
+        moves.join(names.toDF("from_asg_id", "from_assignee"), "from_asg_id")
+        .join(names.toDF("to_asg_id", "to_assignee"), "to_asg_id")
+        .select("inv_id", "from_pid", "to_pid", "move_date", "from_asg_id", "from_assignee", "to_asg_id", "to_assignee")
+    )
+
+
+def inventor_assignee_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Inventors whose next utility patent belongs to another organisation."""
+    t = PatentTables.at(spark, root)
+    return build_inventor_assignee_moves(t.inventor_links, t.assignee_links, t.patent_utility_temp, t.clean_assignee)
+
+
 # ----- reference SQL ------------------------------------------------------------------------
 
 KEPT_CITATIONS_CTE_SQL = f"""
@@ -354,3 +389,17 @@ SELECT class_id, max(n) AS citations, CAST(avg(lag) AS DOUBLE) AS mean_lag_years
        CAST(min(CASE WHEN rk = CAST(ceil(n / 2.0) AS BIGINT) THEN lag END) AS BIGINT)
          AS median_lag_years
 FROM R GROUP BY class_id"""
+
+
+INVENTOR_ASSIGNEE_MOVES_SQL = f"""{BUILD_CTES_SQL},
+O AS (SELECT pid, list(DISTINCT asg_id) AS owners FROM PAL GROUP BY 1),
+H AS (
+  SELECT inv_id, pid, grant_date, owners, lag(pid) OVER w AS from_pid, lag(owners) OVER w AS before
+  FROM (SELECT DISTINCT pid, inv_id FROM PIL) JOIN O USING (pid) JOIN T USING (pid)
+  WINDOW w AS (PARTITION BY inv_id ORDER BY grant_date, pid)),
+M AS (
+  SELECT inv_id, from_pid, pid AS to_pid, grant_date AS move_date, unnest(before) AS from_asg_id, owners
+  FROM H WHERE from_pid IS NOT NULL AND NOT list_has_any(before, owners)),
+X AS (SELECT * EXCLUDE owners, unnest(owners) AS to_asg_id FROM M)
+SELECT inv_id, from_pid, to_pid, move_date, from_asg_id, a.assignee AS from_assignee, to_asg_id, b.assignee AS to_assignee
+FROM X JOIN S a ON a.asg_id = from_asg_id JOIN S b ON b.asg_id = to_asg_id"""

@@ -103,6 +103,24 @@ def with_row_position(df: DataFrame, name: str = ROW) -> DataFrame:
     )
 
 
+def renumbered(df: DataFrame, name: str = ROW, block_rows: int = 1 << 16) -> DataFrame:
+    """Number the rows that a filter kept anew, from 0, in the order of their positions.
+
+    Rows are counted in blocks of neighbouring positions.  Only the counts of the blocks are summed
+    up in one place; each block then numbers its own rows.
+    """
+    df = df.withColumn("_pl_block", F.floor(F.col(name) / block_rows))
+    before = Window.orderBy("_pl_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy("_pl_block").count().select(
+        "_pl_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_pl_offset")
+    )
+    place = F.row_number().over(Window.partitionBy("_pl_block").orderBy(name)) - 1
+    return (
+        df.join(offsets, "_pl_block").withColumn(name, F.col("_pl_offset") + place)
+        .drop("_pl_block", "_pl_offset")
+    )
+
+
 def typed(name: str, df: DataFrame) -> DataFrame:
     """Cast the non-text source columns of ``df`` to their types where they are text."""
     types = SOURCE_TYPES.get(name, {})

@@ -7,12 +7,13 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentlake.plans import deliveries
 from patentlake.plans.build import BuildRun, build_outputs, output_path, source_delivery
 from patentlake.plans.model import OUTPUT_NAMES, PatentTables, shared_tables
 from patentlake.sources.delivery import ARCHIVED_TABLES, DELIVERED_NAMES, stage_delivery
-from patentlake.sources.tables import USED_COLUMNS, Sources
+from patentlake.sources.tables import ROW, USED_COLUMNS, Sources, renumbered
 from patentlake.sources.tsv import read_tsv
 from tests.conftest import data_dir
 from tests.test_golden import GOLDEN
@@ -112,3 +113,27 @@ def test_shared_tables_are_those_that_requested_outputs_read():
     flat = [name for layer in layers for name in layer]
     assert len(flat) == len(set(flat)) and {"patent_cpc", "patn_citation", "class_patents3"} <= set(flat)
     assert flat.index("patent_utility") < flat.index("patent_cpc") < flat.index("class_patents4")
+
+
+def test_kept_rows_are_numbered_in_their_order(spark):
+    kept = spark.range(0, 1000, 3).select((F.col("id") * 7).alias(ROW)).repartition(5)
+    found = renumbered(kept.withColumn("was", F.col(ROW)), block_rows=100).collect()
+    assert sorted((r[ROW], r.was) for r in found) == [(k, 21 * k) for k in range(334)]
+    assert renumbered(kept.limit(0)).count() == 0
+
+
+def test_keys_of_two_deliveries_are_matched_by_source_id(spark):
+    def delivery(patents, assignees, inventors):
+        return Sources(spark, frames={
+            "patent": spark.createDataFrame(patents, "_row long, id string, type string"),
+            "assignee": spark.createDataFrame(assignees, "_row long, id string, organization string"),
+            "inventor": spark.createDataFrame(inventors, "_row long, id string, name_first string, name_last string"),
+        })
+
+    old = delivery([(0, "p", "utility"), (1, "D1", "design"), (2, "q", "utility")], [(0, "a", "Acme"), (1, "b", None)],
+                   [(0, "i", "", ""), (1, "i", "", "")])
+    new = delivery([(0, "q", "utility"), (1, "r", "utility")], [(0, "b", "Bolt"), (1, "a", "Acme")], [(0, "i", "", "")])
+    found = {tuple(r) for r in deliveries.map_keys(old, new).collect()}
+    assert found == {
+        ("patent", "p", 0, None), ("patent", "q", 2, 0), ("patent", "r", None, 1), ("assignee", "a", 0, 1),
+        ("assignee", "b", None, 0), ("inventor", "i", 0, 0), ("inventor", "i", 1, None)}
