@@ -4,13 +4,15 @@ Passages and documents are compared as words in lower case without punctuation,
 distance.  Edit distance is hard to index, so each window of a passage's size takes a random
 walk: at every step it shows its current word, and the word decides by a fixed coin whether the
 walk moves on.  Two windows with few edits between them fall back into step after each edit and
-then show the same words, so they agree in most places of the walk.  Comparing three random
-places at a time, ``REPEATS`` times over, finds such pairs with high probability.  The exact edit
-distance then decides.
+then show the same words, so they agree in many places of the walk.  Comparing a few places at a
+time, from several steps on, finds such pairs.  Which steps it takes to find ``TARGET`` of all copies
+with the most edits allowed is worked out for passages of each length, by editing some of them at
+random.  The exact edit distance then decides.
 
 Windows in which too few words occur in any passage cannot match and skip the walk.
 
-Short passages are found as exact runs of words only, because with edits they occur by chance.
+Short passages are looked up as exact runs of words.  From ``LEAST_EDITED`` words on one edit is
+allowed: it leaves one half of the passage as it was, so both halves are looked up.
 """
 
 from __future__ import annotations
@@ -28,7 +30,14 @@ from pyspark.sql import functions as F
 from patentlake.llm import textarrays
 from patentlake.llm.batches import bound_text_batches
 
-REPEATS, PLACES = 24, 3
+#: Places of a walk that are compared together, and the steps between them: near enough that walks
+#: in step at the first mostly still are at the last, and far enough apart to show different words.
+#: Closer ones follow if the others do not find enough, as on short walks.
+PLACES, STRIDES = 4, (3, 2, 1)
+#: Share of copies with the most edits allowed that the walks shall find.
+TARGET = 0.9
+#: Passages with fewer words than this are found without edits only.
+LEAST_EDITED = 5
 #: Edits allowed for each word of a passage.
 EDIT_RATE = 0.2
 #: Passages of a group are at most this much longer than its shortest.
@@ -57,31 +66,51 @@ def least_edits(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Walk:
-    """Passages of similar length, their walks' keys, and the coins and places of the walk."""
+    """Passages of similar length, and how walks over texts of their size go."""
 
     items: list[int]
     shortest: int
+    #: One odd number for each step; its product with a word's value has the coin as its first bit.
     coins: np.ndarray
+    #: The steps that each repeat compares.
     places: np.ndarray
 
-    def keys(self, words: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    def shown(self, values: np.ndarray, begin: np.ndarray) -> Iterator[np.ndarray]:
+        """The value that walks from each ``begin`` show at every step."""
+        at = begin.astype(np.int64)
+        for coin in self.coins:
+            value = values[at]
+            yield value
+            at += (value * coin >> np.uint64(63)).view(np.int64)
+
+    def keys(self, values: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Keys (repeat, window) of walks from each ``begin``; texts are padded with zeros."""
-        at = begin.astype(np.int32)
-        keys = np.zeros((REPEATS, len(begin)), np.uint32)
-        for step, coin in enumerate(self.coins):
-            shown = words[at]
-            for repeat in np.flatnonzero((self.places == step).any(axis=1)):
-                keys[repeat] *= np.uint32(0x9E3779B1)
-                keys[repeat] += shown
-            at += coin[shown]
+        keys = np.zeros((len(self.places), len(begin)), np.uint32)
+        for step, value in enumerate(self.shown(values, begin)):
+            repeats = np.flatnonzero((self.places == step).any(axis=1))
+            if len(repeats):
+                word = (value >> np.uint64(32)).astype(np.uint32)
+                for repeat in repeats:
+                    keys[repeat] *= np.uint32(0x9E3779B1)
+                    keys[repeat] += word
         return keys
 
 
+def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """``words`` with so many of them replaced, dropped or put in, by unknown words."""
+    words = list(words)
+    for place in rng.choice(len(words), edits, replace=False)[np.argsort(rng.random(edits))]:
+        place = min(int(place), len(words) - 1)
+        kind = rng.integers(4)
+        words[place:place + (kind != 0)] = [] if kind == 1 else [0]
+    return np.array(words, np.int64)
+
+
 def padded(words: np.ndarray, first: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """Words with ``gap`` zeros after each text, and the new place of each word."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     place = np.arange(len(words)) + owner * gap
-    out = np.zeros(len(words) + (len(first) - 1) * gap, np.uint32)
+    out = np.zeros(len(words) + (len(first) - 1) * gap, words.dtype)
     out[place] = words
     return out, place
 
@@ -99,7 +128,7 @@ def run_keys(codes: np.ndarray, size: int) -> np.ndarray:
 class Passages:
     """An index over benchmark passages that finds them in text columns.
 
-    Passages under ``least_words`` words are only found without edits.
+    Passages under ``least_words`` words are looked up by runs of words, others by walks.
     """
 
     def __init__(self, item_ids: list[int], texts: pa.Array, least_words: int = 8):
@@ -112,6 +141,8 @@ class Passages:
         self.items = [
             np.searchsorted(self.vocabulary, hashes[first[k]:first[k + 1]]) + 1 for k in chosen
         ]
+        # What each word shows on a walk; unknown words all show the same.
+        self.values = np.append(np.uint64(0xD1B54A32D192ED03), textarrays.mix(self.vocabulary))
         self.groups: list[Walk] = []
         self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         rng = np.random.default_rng(5)
@@ -125,25 +156,60 @@ class Passages:
                     of_key.setdefault(int(run_keys(self.items[k], size)[0]), []).append(k)
             if of_key:
                 self.short.append((size, np.array(sorted(of_key), np.uint64), [of_key[x] for x in sorted(of_key)]))
+        #: Halves of short passages that may have an edit: size, where they begin, keys and passages.
+        self.halves: list[tuple[int, int, np.ndarray, list[list[int]]]] = []
+        for size in range(LEAST_EDITED, least_words):
+            for low, high in ((0, size // 2), (size // 2, size)):
+                of_key = {}
+                for k in by_length:
+                    if len(self.items[k]) == size:
+                        of_key.setdefault(int(run_keys(self.items[k][low:high], high - low)[0]), []).append(k)
+                if of_key:
+                    self.halves.append(
+                        (high - low, low, np.array(sorted(of_key), np.uint64), [of_key[x] for x in sorted(of_key)])
+                    )
         by_length = [k for k in by_length if len(self.items[k]) >= least_words]
         while by_length:
             shortest = len(self.items[by_length[0]])
             group = [k for k in by_length if len(self.items[k]) < SPREAD * shortest]
             by_length = by_length[len(group):]
             steps = int(1.5 * shortest)
-            coins = rng.integers(0, 2, (steps, len(self.vocabulary) + 1), np.uint8)
-            places = np.stack([rng.choice(steps, PLACES, replace=False) for _ in range(REPEATS)])
-            walk = Walk(group, shortest, coins, places)
+            coins = rng.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
+            walk = Walk(group, shortest, coins, np.zeros((0, PLACES), int))
+            walk.places = self._places(walk, rng)
+            repeats = len(walk.places)
             starts = np.cumsum([0, *(len(self.items[k]) for k in group)])
             words, place = padded(np.concatenate([self.items[k] for k in group]), starts, steps)
-            keys = walk.keys(words, place[starts[:-1]])
+            keys = walk.keys(self.values[words], place[starts[:-1]])
             order = np.argsort(keys, axis=1)
-            maybe = np.zeros((REPEATS, 1 << 16), bool)
-            for repeat in range(REPEATS):
+            maybe = np.zeros((repeats, 1 << 16), bool)
+            for repeat in range(repeats):
                 maybe[repeat, keys[repeat] >> np.uint32(16)] = True
             self.groups.append(walk)
             self.tables.append((np.take_along_axis(keys, order, axis=1), order, maybe))
 
+    def _places(self, walk: Walk, rng: np.random.Generator, trials: int = 1000) -> np.ndarray:
+        """Places to compare so that ``TARGET`` of passages with the most edits allowed are found."""
+        originals = [self.items[k] for k in rng.choice(walk.items, trials)]
+        copies = [edited(words, int(EDIT_RATE * len(words)), rng) for words in originals]
+        shown = []
+        for texts in (originals, copies):
+            starts = np.cumsum([0, *map(len, texts)])
+            words, place = padded(np.concatenate(texts), starts, len(walk.coins))
+            shown.append(np.stack(list(walk.shown(self.values[words], place[starts[:-1]]))))
+        alike = shown[0] == shown[1]
+        places, missed = [], np.ones(trials, bool)
+        for stride in STRIDES:
+            choices = np.arange(len(walk.coins) - (PLACES - 1) * stride)[:, None] + stride * np.arange(PLACES)
+            finds = alike[choices].all(axis=1)
+            while missed.mean() > 1 - TARGET:
+                best = int((finds & missed).sum(axis=1).argmax())
+                if not (finds[best] & missed).any():
+                    break
+                places.append(choices[best])
+                missed &= ~finds[best]
+        return np.stack(places)
+
     def _codes(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word in the vocabulary, 0 for others."""
         codes = np.zeros(len(hashes), np.int64)
@@ -157,14 +223,15 @@ class Passages:
         total = np.append(0, np.cumsum(codes > 0))
         ends = np.repeat(first[1:], np.diff(first))
         words, place = padded(codes, first, max((len(walk.coins) for walk in self.groups), default=0))
+        values = self.values[words]
         for walk, (keys, order, maybe) in zip(self.groups, self.tables, strict=True):
             begin = np.arange(len(codes))
             least = walk.shortest * (1 - EDIT_RATE * SPREAD)
             begin = begin[total[np.minimum(begin + walk.shortest, ends)] - total[:-1] >= least]
             for at in range(0, len(begin), 1 << 15):
                 some = begin[at:at + (1 << 15)]
-                walked = walk.keys(words, place[some])
-                for repeat in range(REPEATS):
+                walked = walk.keys(values, place[some])
+                for repeat in range(len(walked)):
                     hit = np.flatnonzero(maybe[repeat, walked[repeat] >> np.uint32(16)])
                     low = np.searchsorted(keys[repeat], walked[repeat, hit], side="left")
                     high = np.searchsorted(keys[repeat], walked[repeat, hit], side="right")
@@ -174,6 +241,19 @@ class Passages:
                         for item in np.unique(found):
                             yield walk.items[item], some[hit[there][found == item]]
 
+    def _edited_short(self, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+        """Short passages, the words where one of their halves begins, and where in them that is."""
+        for size, low, keys, items in self.halves:
+            if len(codes) < size:
+                continue
+            runs = run_keys(codes, size)
+            at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+            hit = np.flatnonzero(keys[at] == runs)
+            for key in np.unique(at[hit]):
+                begin = hit[at[hit] == key]
+                for item in items[key]:
+                    yield item, begin, low
+
     def _find_short(
         self, codes: np.ndarray, owner: np.ndarray, first: np.ndarray, found: list[dict[int, tuple[int, int]]]
     ) -> None:
@@ -203,6 +283,9 @@ class Passages:
                 near: dict[int, list[np.ndarray]] = {}
                 for item, begin in self._candidates(codes, first):
                     near.setdefault(item, []).append(begin)
+                for item, begin, low in self._edited_short(codes):
+                    # The passage began in the same text.
+                    near.setdefault(item, []).append(np.maximum(begin - low, first[owner[begin]]))
                 for item, begins in near.items():
                     self._verify(item, np.concatenate(begins), codes, owner, first, found)
                 self._find_short(codes, owner, first, found)
@@ -225,13 +308,17 @@ class Passages:
         """Keep the closest stretch in each text, if it has few enough edits."""
         words = self.items[item]
         size, slack = len(words), int(EDIT_RATE * len(words)) + 1
+        in_item = np.zeros(len(self.vocabulary) + 1, bool)
+        in_item[words] = True
+        window = np.clip(begins[:, None] + np.arange(-slack, size + slack), 0, len(codes) - 1)
+        begins = begins[in_item[codes[window]].sum(axis=1) >= size * (1 - EDIT_RATE)]
+        if not len(begins):
+            return
         tile = np.unique(np.stack([owner[begins], (begins - first[owner[begins]]) // size]), axis=1)
         start = first[tile[0]] + tile[1] * size - slack
         at = start[:, None] + np.arange(2 * size + 3 * slack)
         inside = (at >= first[tile[0]][:, None]) & (at < first[tile[0] + 1][:, None])
         regions = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], 0)
-        in_item = np.zeros(len(self.vocabulary) + 1, bool)
-        in_item[words] = True
         enough = np.flatnonzero(in_item[regions].sum(axis=1) >= size * (1 - EDIT_RATE))
         tile, regions = tile[:, enough], regions[enough]
         for text, place, edits in zip(tile[0], tile[1] * size, least_edits(words, regions), strict=True):

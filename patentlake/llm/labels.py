@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,27 +13,25 @@ def held_out(doc_id: str | Column) -> Column:
 
 
 def training_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int = 200_000
+    documents: DataFrame, labels: DataFrame, label: str, rows: int, most_bytes: int = 128 << 20
 ) -> DataFrame:
-    """``text, label`` of at most ``rows`` labelled documents that are not held out.
+    """``text, label`` of labelled documents that are not held out, in the order of a hash of their ids.
 
-    The choice is by a hash of the id, so it is the same on every run and has the classes in
-    their natural shares.  Only the sample is bounded: texts over ``max_chars`` characters are
-    left out of it, so that its memory is bounded too, but are scored like all others.
-    Documents without text or label are never chosen.
+    The choice is the same on every run and has the classes in their natural shares.  It ends with
+    ``rows`` documents or when their texts fill ``most_bytes``, so that the sample fits the driver; texts of any
+    length are chosen alike.  Documents without text, id or label are never chosen.
     """
-    order = F.xxhash64("doc_id")
-    known = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-        .orderBy(order, "doc_id", "label")
-        .limit(rows)
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id")
     )
+    sizes = documents.where(F.col("text").isNotNull()).select("doc_id", F.octet_length("text").alias("size"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label"), F.col("size")]
+    first = sizes.join(known, "doc_id").orderBy(*order).limit(rows)
+    # At most ``rows`` small rows are summed up in one place.
+    filled = F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    chosen = first.withColumn("filled", filled).where(F.col("filled") <= most_bytes).select("doc_id", "label", "size")
     return (
-        documents.select("doc_id", "text")
-        .where(F.col("text").isNotNull() & (F.length("text") <= max_chars))
-        .join(F.broadcast(known), "doc_id")
-        .orderBy(order, F.xxhash64("text"))
-        .limit(rows)
-        .select("text", "label")
+        documents.select("doc_id", "text").withColumn("size", F.octet_length("text"))
+        .join(F.broadcast(chosen.distinct()), ["doc_id", "size"])
+        .orderBy(F.xxhash64("doc_id"), F.xxhash64("text"), "label").limit(rows).select("text", "label")
     )

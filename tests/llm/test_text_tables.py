@@ -196,7 +196,33 @@ def test_changed_benchmark_passages_are_found(spark):
     assert found[200] == found[201] == found[202] == []
 
 
-def test_short_benchmark_passages_are_found_as_exact_words(spark, tmp_path):
+@pytest.mark.parametrize("size", [5, 7, 8, 12, 20, 40, 100])
+def test_passages_are_found_with_the_most_edits_allowed(size):
+    rng = random.Random(size)
+    words = [f"w{k}" for k in range(4000)]
+    items = [rng.choices(words, k=size) for _ in range(200)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for place in rng.sample(range(size), size // 5):
+            copy[place] = rng.choice(words)
+        texts.append(" ".join([*rng.choices(words, k=30), *copy, *rng.choices(words, k=30)]))
+    index = decontamination.Passages(list(range(200)), pa.array([" ".join(item) for item in items]))
+    found = index.find(pa.array(texts)).to_pylist()
+    assert np.mean([any(p["item_id"] == k for p in row) for k, row in enumerate(found)]) >= 0.9
+    # What is found is as close as all windows of the text show, by plain edit distance.
+    for k, row in enumerate(found[:5]):
+        for p in row:
+            text = texts[k].split()
+            cost = [0] * (len(text) + 1)
+            for i, word in enumerate(items[p["item_id"]], 1):
+                above, cost[0] = cost[0], i
+                for j, other in enumerate(text, 1):
+                    above, cost[j] = cost[j], min(above + (word != other), cost[j] + 1, cost[j - 1] + 1)
+            assert min(cost) == p["edits"] <= size / 5
+
+
+def test_short_benchmark_passages_reject_documents_as_exact_words_only(spark, tmp_path):
     items = ["Who wrote the old river song?", "river song", "River, song!", "", "stone"]
     spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     texts = ["So: who wrote the OLD river song", "who wrote the new river song", "the river", "song river", None]
@@ -204,7 +230,7 @@ def test_short_benchmark_passages_are_found_as_exact_words(spark, tmp_path):
     benchmark = spark.read.parquet(f"{tmp_path}/benchmark.parquet")
     found = docs.select("doc_id", decontamination.passages_in("text", benchmark).alias("p")).collect()
     assert {r.doc_id: sorted((p.item_id, p.word, p.edits, p.words) for p in r.p) for r in found} == {
-        0: [(0, 1, 0, 6), (1, 5, 0, 2), (2, 5, 0, 2)], 1: [(1, 4, 0, 2), (2, 4, 0, 2)], 2: [], 3: [], 4: [],
+        0: [(0, 1, 0, 6), (1, 5, 0, 2), (2, 5, 0, 2)], 1: [(0, 0, 1, 6), (1, 4, 0, 2), (2, 4, 0, 2)], 2: [], 3: [], 4: [],
     }
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in kept) == [1, 2, 3, 4]
