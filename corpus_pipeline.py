@@ -19,6 +19,8 @@ from patentlake.runtime import work_dir
 LEAST_QUALITY = 0.3
 #: Benchmark passages with fewer words occur in ordinary text and reject no document.
 LEAST_LEAK_WORDS = 5
+#: With a word changed, passages with fewer words occur in ordinary text too.
+LEAST_EDITED_LEAK_WORDS = 8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +40,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage of ``LEAST_LEAK_WORDS`` words or more."""
+    """Drop documents that contain a benchmark passage too long to be there by chance."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = docs.withColumn("__passages", decontamination.passages_in("text", benchmark))
-    leaks = F.exists("__passages", lambda p: p["words"] >= LEAST_LEAK_WORDS)
+    leaks = F.exists("__passages", lambda p: p["words"] >= F.when(
+        p["edits"] == 0, LEAST_LEAK_WORDS).otherwise(LEAST_EDITED_LEAK_WORDS))
     return found.where(~leaks).drop("__passages")
 
 
