@@ -69,6 +69,8 @@ def model_definition(ranks: dict[bytes, int]) -> tuple[dict[str, int], list[tupl
     return {shown(t): ranks[t] for t in by_rank}, merges
 
 
+#: Pieces that a worker remembers.  Workers outlive a stage, and so does what they remember.
+KNOWN_PIECES = 200_000
 _models: dict[str, PieceTokens] = {}
 
 
@@ -84,7 +86,7 @@ def piece_tokens(vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> P
             array("i", [t.id for m in pattern.findall(p) for t in model.tokenize(_as_characters(m))]) for p in pieces
         ])
 
-    return PieceTokens(encode)
+    return PieceTokens(encode, KNOWN_PIECES)
 
 
 def _as_characters(text: str) -> str:

@@ -100,6 +100,7 @@ class PieceTokens:
         """Ids of all texts and how many each has; ``first`` has each text's first piece, and the end."""
         if len(self._known) > self._max:
             self._clear()
+            pa.default_memory_pool().release_unused()
         coded = pieces.dictionary_encode()
         index = self._places(coded.dictionary)[coded.indices.to_numpy()]
         begin = self._ends[index]
