@@ -14,9 +14,11 @@ combination of kind and votes, of which there are at most ``6 * 2**4``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import exp, log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,25 +42,43 @@ GAZETTEER = (
 )
 LABELERS = ("valid", "named", "alone", "introduced")
 CONTEXT = 24
-SPANS = "array<struct<start: int, end: int, value: string>>"
+#: Characters read to take a part out of a text.
+BLOCK = 1024
 
 
-def matches(text: Column, found: Column, pattern: str) -> Column:
-    """Where ``found``, all matches of a pattern in order, lie in ``text`` (code points, end exclusive)."""
-    between = F.split(text, pattern, -1)
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Every place of an array joined with all places before it, as in running totals.
 
-    def add(so_far: Column, value: Column) -> Column:
-        start = so_far["at"] + F.length(F.get(so_far["gaps"], F.size(so_far["spans"])))
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(
-            end.alias("at"), F.array_append(so_far["spans"], span).alias("spans"), so_far["gaps"].alias("gaps")
+    Each step doubles how far back a place reaches, so long arrays take few steps.
+    """
+
+    def step(so_far: Column, power: Column) -> Column:
+        back = F.pow(F.lit(2), power).cast("int")
+        return F.transform(
+            so_far, lambda value, at: F.when(at >= back, join(F.get(so_far, at - back), value)).otherwise(value)
         )
 
-    start = F.struct(zero["at"].alias("at"), zero["spans"].alias("spans"), between.alias("gaps"))
-    placed = F.aggregate(found, start, add, lambda end: end["spans"])
-    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(SPANS))
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+    return F.when(F.size(values) > 0, F.aggregate(powers, values, step)).otherwise(values)
+
+
+def in_blocks(text: Column) -> Column:
+    """The text in blocks of equal length, from which ``cut`` takes parts without reading the rest."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text in blocks."""
+    first = F.floor(start / BLOCK).cast("int")
+    held = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+    return F.substr(F.array_join(held, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+
+def steps(text: Column, found: Column, pattern: str) -> Column:
+    """How far each of ``found``, all matches of a pattern in order, ends after the one before it."""
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    lengths = F.zip_with(between, found, lambda gap, value: F.length(gap) + F.length(value))
+    return F.when(F.size(found) > 0, lengths).otherwise(F.array().cast("array<int>"))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -91,31 +111,41 @@ def proposals(df: DataFrame, text: Column) -> DataFrame:
     """Add ``__spans``: every match of every pattern with its kind and its labelers' votes."""
     own = "__found_"
     df = df.withColumn(own + "text", F.coalesce(text, F.lit("")))
-    body = F.col(own + "text")
+    body, blocks = F.col(own + "text"), F.col(own + "blocks")
     df = df.withColumns({
         own + kind: F.regexp_extract_all(body, F.lit(pattern), F.lit(0)) for kind, pattern in PATTERNS.items()
+    })
+    some = reduce(or_, (F.size(own + kind) > 0 for kind in PATTERNS))
+    df = df.withColumns({
+        own + "blocks": F.when(some, in_blocks(body)),
+        **{own + "end_" + kind: steps(body, F.col(own + kind), pattern) for kind, pattern in PATTERNS.items()},
     }).withColumns({
-        own + "at_" + kind: matches(body, F.col(own + kind), pattern) for kind, pattern in PATTERNS.items()
+        own + "end_" + kind: running(F.col(own + "end_" + kind), lambda a, b: a + b) for kind in PATTERNS
     })
     words = f"(?i)({'|'.join(GAZETTEER)})"
 
+    def placed(value: Column, end: Column) -> Column:
+        start = end - F.length(value)
+        return F.struct(
+            value.alias("value"), start.alias("start"), end.alias("end"),
+            cut(blocks, F.greatest(start - CONTEXT, F.lit(0)), start).alias("before"),
+            cut(blocks, end, end + 1).alias("after"),
+        )
+
     def judged(kind: str, span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        before = F.substr(body, begin + 1, span["start"] - begin)
-        after = F.substr(body, span["end"] + 1, F.lit(1))
         return F.struct(
             F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
             is_valid(kind, span["value"]).alias("valid"),
-            before.rlike(words).alias("named"),
-            (~before.rlike("[A-Za-z0-9]$") & ~after.rlike("^[A-Za-z0-9]")).alias("alone"),
-            before.rlike("[=:\"'<(]\\s*$").alias("introduced"),
+            span["before"].rlike(words).alias("named"),
+            (~span["before"].rlike("[A-Za-z0-9]$") & ~span["after"].rlike("^[A-Za-z0-9]")).alias("alone"),
+            span["before"].rlike("[=:\"'<(]\\s*$").alias("introduced"),
         )
 
     spans = [
-        F.transform(F.col(own + "at_" + kind), partial(judged, kind)) for kind in PATTERNS
+        F.transform(F.zip_with(own + kind, own + "end_" + kind, placed), partial(judged, kind)) for kind in PATTERNS
     ]
     return df.withColumn("__spans", F.concat(*spans)).drop(
-        own + "text", *(own + k for k in PATTERNS), *(own + "at_" + k for k in PATTERNS)
+        own + "text", own + "blocks", *(own + k for k in PATTERNS), *(own + "end_" + k for k in PATTERNS)
     )
 
 
@@ -211,27 +241,24 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     return stored.withColumn("spans", F.transform(F.filter("__spans", counts), shown)).drop("__spans")
 
 
-def redacted(text: str, spans: str) -> Column:
-    """The text with every span replaced by its kind in angle brackets.
+def redacted(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
+    """All rows of ``df`` with every span of ``text`` replaced by its kind in angle brackets.
 
     Of overlapping spans the one that starts first is replaced, and of those the longest; the
-    rest of the others is removed with it.
+    rest of the others is removed with it.  Rows without spans keep their text, null included.
     """
-    body = F.col(text)
+    some, blocks = F.size(spans) > 0, F.col("__blocks")
     ordered = F.array_sort(F.transform(
         spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))
     ))
+    df = df.withColumns({"__blocks": F.when(some, in_blocks(F.col(text))), "__ordered": F.when(some, ordered)})
+    df = df.withColumn("__reached", running(F.transform("__ordered", lambda s: -s["end"]), F.greatest))
 
-    def add(so_far: Column, span: Column) -> Column:
-        between = F.substr(body, so_far["at"] + 1, span["start"] - so_far["at"])
-        fresh = F.concat(so_far["text"], between, F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.greatest(so_far["at"], -span["end"]).alias("at"),
-            F.when(span["start"] >= so_far["at"], fresh).otherwise(so_far["text"]).alias("text"),
-        )
+    def shown(span: Column, at: Column) -> Column:
+        reached = F.when(at > 0, F.get("__reached", at - 1)).otherwise(0)
+        fresh = F.concat(cut(blocks, reached, span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+        return F.when(span["start"] >= reached, fresh).otherwise("")
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    joined = F.aggregate(
-        ordered, begin, add, lambda end: F.concat(end["text"], F.substr(body, end["at"] + 1, F.length(body)))
-    )
-    return F.when(F.size(spans) > 0, joined).otherwise(body)
+    rest = cut(blocks, F.element_at("__reached", -1), F.length(text))
+    joined = F.concat(F.array_join(F.transform("__ordered", shown), ""), rest)
+    return df.withColumn(text, F.when(some, joined).otherwise(F.col(text))).drop("__blocks", "__ordered", "__reached")

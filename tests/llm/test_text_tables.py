@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 from collections import Counter
 
@@ -243,7 +244,8 @@ def test_personal_data_spans_and_redaction(spark):
         'é漢 token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" end', None, "", "1" * 50_000, "a@b.c" * 500,
     ]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
-    found = personal_data.find_personal_data(df).withColumn("clean", personal_data.redacted("text", "spans"))
+    found = personal_data.find_personal_data(df).withColumn("clean", F.col("text"))
+    found = personal_data.redacted(found, "clean")
     rows = {r.doc_id: r for r in found.collect()}
     assert [(s.kind, rows[0].text[s.start:s.end]) for s in rows[0].spans] == [
         ("email", "ann.b@mail.example.com"), ("email", "c@d.e"), ("phone", "+1 (017) 555-7713"),
@@ -255,6 +257,49 @@ def test_personal_data_spans_and_redaction(spark):
     assert [(s.start, s.end) for s in rows[6].spans if s.kind == "email"] == expected
 
 
+def test_personal_data_of_random_texts_equals_plain_patterns(spark):
+    """Characters are drawn so that made-up addresses and numbers touch, overlap and fail their tests."""
+    rng = random.Random(9)
+    parts = ["a@b.c", "x.y@z-1.org", "10.0.0.1", "999.1.1.1", "4111 1111 1111 1111", "+1 (017) 555-7713", "+", "-", " ",
+             "é漢😀", "\n", "7", "key=", "(201) 555-0101", "0a1b2c3d4e5f6a7b8c9d0e1f2a", "." * 3, "word " * 9, "z" * 1030]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(300)] + [None, "", "a@b.c", "x" * 1024 + "+1 (017) 555-7713"]
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, spans string")
+    found = personal_data.find_personal_data(df).withColumn("clean", F.col("text"))
+    for r in personal_data.redacted(found, "clean").collect():
+        text = r.text or ""
+        expected = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        expected += [
+            ("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+            if all(int(part) <= 255 for part in m[0].split("."))
+        ]
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+            if 16 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0:
+                expected.append(("card", *m.span()))
+        expected += [
+            ("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+            if 8 <= sum(c.isdigit() for c in m[0]) <= 15
+        ]
+        assert [(s.kind, s.start, s.end) for s in r.spans if s.base] == expected
+        clean, at = "", 0
+        for s in sorted(r.spans, key=lambda s: (s.start, -s.end)):
+            clean += text[at:s.start] + f"<{s.kind}>" if s.start >= at else ""
+            at = max(at, s.end)
+        assert (r.clean or "") == clean + text[at:]
+
+
+def test_time_for_personal_data_grows_with_the_text(spark):
+    def seconds(addresses: int) -> float:
+        df = spark.createDataFrame([(" or ".join(f"10.0.{k % 256}.{k % 199}" for k in range(addresses)),)], "text string")
+        begin = time.monotonic()
+        found = personal_data.redacted(personal_data.find_personal_data(df)).select(F.size("spans").alias("n"), "text").first()
+        assert found.n == addresses and found.text == " or ".join(["<ip>"] * addresses)
+        return time.monotonic() - begin
+
+    seconds(10)
+    assert seconds(32_000) < 4 * seconds(8_000) + 5
+
+
 def test_url_rules_come_before_reputation(spark):
     outcomes = spark.createDataFrame(
         [("bad.shop.com", 0)] * 40 + [("good.site.com", 1)] * 40 + [("new.site.com", 0), (None, 1)], "host string, good int"
