@@ -51,11 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count the characters anew."""
     found = personal_data.find_personal_data(docs)
-    return (
-        found.withColumn("text", personal_data.redacted("text", "spans"))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(docs.columns)
-    )
+    return personal_data.redacted(found).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode_as_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
