@@ -16,7 +16,7 @@ give the replacement character there.
 from __future__ import annotations
 
 import base64
-import uuid
+import hashlib
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -115,7 +115,8 @@ class ByteVocabulary:
     def __init__(self, spark: SparkSession, path: str):
         bound_text_batches(spark)
         ranks = read_ranks(path)
-        self._key = uuid.uuid4().hex
+        # Equal vocabularies share a key, so workers keep one model however often it is sent to them.
+        self._key = hashlib.sha256(repr(ranks).encode()).hexdigest()
         self._definition = spark.sparkContext.broadcast(model_definition(ranks))
         by_rank = sorted(ranks, key=ranks.__getitem__)
         self._bytes = spark.sparkContext.broadcast(by_rank)
