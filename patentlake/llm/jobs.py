@@ -91,8 +91,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """``host, good``: whether the visible text of each page passes the quality rules."""
-    hidden = r"(?is)<(script|style|nav)\b.*?</\1>|<[^>]*>|&[a-z]+;"
+    """``host, good``: whether the visible text of each page passes the quality rules.
+
+    A tag, script, style or menu that is never closed reaches to the end of the page.
+    """
+    hidden = r"(?is)<(script|style|nav)\b.*?(?:</\1>|\z)|<[^>]*+(?:>|\z)|&[a-z]+;"
     text = F.regexp_replace("html", hidden, " ")
     rows = quality_rules.ledger(pages.select(host_reputation.host(F.col("url")).alias("host"), text.alias("text")))
     return rows.select("host", quality_rules.passes("v1").cast("int").alias("good"))

@@ -22,6 +22,7 @@ from patentlake.llm import (
     byte_tokens,
     decontamination,
     host_reputation,
+    jobs,
     near_duplicates,
     personal_data,
     quality_rules,
@@ -300,6 +301,16 @@ def test_time_for_personal_data_grows_with_the_text(spark):
     assert seconds(32_000) < 4 * seconds(8_000) + 5
 
 
+def test_outcomes_read_the_visible_text_of_pages(spark):
+    text = " ".join(f"{word}{k}" for k in range(5) for word in WORDS)
+    pages = [f"<p class='x'>{text}</p>", f"<script>{text}</script><p>few words</p>", f"<nav>{text}</NAV> few", "<script " * 40_000, "<" * 40_000, None]
+    df = spark.createDataFrame([(f"http://h{k}/", html) for k, html in enumerate(pages)], "url string, html string")
+    begin = time.monotonic()
+    found = {r.host: r.good for r in jobs.page_outcomes(df).collect()}
+    assert found == {"h0": 1, "h1": 0, "h2": 0, "h3": 0, "h4": 0, "h5": 0}
+    assert time.monotonic() - begin < 60
+
+
 def test_url_rules_come_before_reputation(spark):
     outcomes = spark.createDataFrame(
         [("bad.shop.com", 0)] * 40 + [("good.site.com", 1)] * 40 + [("new.site.com", 0), (None, 1)], "host string, good int"
