@@ -103,7 +103,7 @@ def split_records(piece: bytes) -> list[bytes]:
 
 
 def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: inflate each listed member into ``table, _row, record``."""
+    """mapInArrow body: inflate each listed member into ``_row, record``."""
     for batch in batches:
         for task in batch.to_pylist():
             with _open_binary(task["archive"]) as raw, zipfile.ZipFile(raw) as archive:
@@ -113,7 +113,6 @@ def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     for piece in whole_records(fh):
                         records = split_records(piece)
                         yield pa.RecordBatch.from_pydict({
-                            "table": pa.repeat(task["table"], len(records)),
                             ROW: pa.array(range(offset, offset + len(records)), pa.int64()),
                             "record": pa.array(records, pa.binary()).cast(pa.string()),
                         })
@@ -153,28 +152,28 @@ def ingest_archives(
     """
     names = list(dict.fromkeys(tables))
     tasks, headers = [], {}
-    for i, name in enumerate(names):
+    for name in names:
         delivered = (delivered_names or {}).get(name, name)
         path, member = archive_path(archive_root, delivered), f"{delivered}.tsv"
         headers[name] = inspect_member(path, member)
         missing = [c for c in required[name] if c not in headers[name]]
         if missing:
             raise ValueError(f"member {member} of {path} lacks required column(s): {', '.join(missing)}")
-        tasks.append((i, name, path, member))
-    records_path = f"{stage_root.rstrip('/')}/_records"
-    (
-        spark.createDataFrame(tasks, "task long, table string, archive string, member string")
-        .repartitionByRange(max(1, len(tasks)), "task")
-        .mapInArrow(_read_members, f"table string, {ROW} long, record string")
-        # Small row groups, so that many tasks can share one member's records.
-        .write.option("parquet.block.size", 16 << 20).partitionBy("table").parquet(records_path)
-    )
-    stored = spark.read.schema(f"{ROW} long, record string, table string").parquet(records_path)
-
-    def stage(name: str) -> None:
-        records = stored.where(F.col("table") == name)
+        tasks.append((name, path, member))
+
+    def stage(task: tuple[str, str, str]) -> None:
+        name, records_path = task[0], f"{stage_root.rstrip('/')}/_records/{task[0]}"
+        (
+            # Each member has a write of its own: one write split by table would sort the records by
+            # table first, so a whole member in the memory of one task.
+            spark.createDataFrame([task], "table string, archive string, member string").coalesce(1)
+            .mapInArrow(_read_members, f"{ROW} long, record string")
+            # Small row groups, so that many tasks can share one member's records.
+            .write.option("parquet.block.size", 16 << 20).parquet(records_path)
+        )
+        records = spark.read.schema(f"{ROW} long, record string").parquet(records_path)
         parsed_records(records, name, headers[name]).write.parquet(table_path(stage_root, name))
 
-    with ThreadPoolExecutor(8) as pool:
-        list(pool.map(stage, names))
+    with ThreadPoolExecutor(max(1, len(tasks))) as pool:
+        list(pool.map(stage, tasks))
     return {name: spark.read.parquet(table_path(stage_root, name)) for name in names}

@@ -6,8 +6,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import subprocess
+import sys
 import tempfile
 
 import duckdb
@@ -55,6 +58,24 @@ def odd():
     return data_dir("odd")
 
 
+def peak_task_memory(code: str) -> int:
+    """Most bytes that one task sorted or aggregated in while ``code`` ran, by Spark's event log.
+
+    The code runs in a process and session of its own, named ``spark``.
+    """
+    events = tempfile.mkdtemp(prefix="events-")
+    conf = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": f"file://{events}", "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false"}
+    begin = f"from pyspark.sql import SparkSession\nspark = SparkSession.builder.master('local[2]').config(map={conf}).getOrCreate()\n"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", f"{begin}{code}\nspark.stop()"], cwd=root, check=True, timeout=300)
+    with open(os.path.join(events, os.listdir(events)[0]), encoding="utf-8") as log:
+        ended = [e for e in map(json.loads, log) if e["Event"] == "SparkListenerTaskEnd"]
+    assert ended
+    return max(e["Task Metrics"]["Peak Execution Memory"] for e in ended)
+
+
 def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -15,7 +15,7 @@ from patentlake.plans import interchange
 from patentlake.plans.model import PatentTables
 from patentlake.sources.archives import ingest_archives, whole_records
 from patentlake.sources.tables import SOURCE_COLUMNS, SOURCE_TABLES, Sources
-from tests.conftest import data_dir, rows_of
+from tests.conftest import data_dir, peak_task_memory, rows_of
 
 
 def _write_archive(folder: str, name: str, text: str) -> None:
@@ -88,6 +88,17 @@ def test_records_of_any_length_are_ingested(spark):
     assert [tuple(r) for r in found] == [(0, "i1", firsts[0], "B"), (1, "i2", firsts[1], "C"), (2, "i3", firsts[2], "E")]
 
 
+def test_no_task_gathers_the_records_of_a_member():
+    folder = tempfile.mkdtemp(prefix="archives-")
+    for name in ("inventor", "assignee"):
+        header = SOURCE_COLUMNS[name]
+        _write_archive(folder, name, "\t".join(header) + "\n" + ("x\t" * (len(header) - 1) + "y\n") * 1000)
+    assert peak_task_memory(
+        "from patentlake.sources.archives import ingest_archives\n"
+        f"staged = ingest_archives(spark, {folder!r}, {folder + '/stage'!r}, ['inventor', 'assignee'])\n"
+    ) == 0
+
+
 def test_pieces_end_where_records_end():
     records = [b'a\t"x\ny ""q"" \t"\r\n', b'5" b\tc\n', b'"""\n"\t\n', b"\t\n", b'd\t"e"']
     for size in range(1, 40):
