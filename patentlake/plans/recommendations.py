@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlake.operators.ranking import top_k_per_group
@@ -64,7 +64,9 @@ def composed(text: Column) -> Column:
     def normalised(texts: pa.Array) -> pa.Array:
         return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
 
-    return F.arrow_udf(normalised, "string")(text)
+    # Text without characters from U+0300 on is in that form already, so it need not go to Python.
+    other = F.when(text.rlike(r"[^\x{0}-\x{2FF}]"), text)
+    return F.coalesce(F.arrow_udf(normalised, "string")(other), text)
 
 
 def terms(text: Column) -> Column:
@@ -89,17 +91,18 @@ def build_distinctive_terms(
         .join(patent_abstract.select("pid", "abstract"), "pid")
         .select("classes", F.explode(F.array_distinct(terms(composed(text)))).alias("term"))
     )
-    # Patents with the same classes are counted together before their classes part.
-    counted = texts.groupBy("term", "classes").agg(F.count(F.lit(1)).alias("n"))
-    everywhere = counted.groupBy("term").agg(F.sum("n").alias("all_patents"))
-    in_class = counted.select("term", F.explode("classes").alias("class_id"), "n").groupBy("class_id", "term").agg(
-        F.sum("n").alias("patents")
-    )
+    # Every patent also counts once for no class, so that one pass over the texts gives both counts.
+    # Terms recur within a class, so most rows are summed up before the shuffle.
+    counted = texts.select("term", F.explode(F.array_append("classes", F.lit(None))).alias("class_id")).groupBy(
+        "term", "class_id"
+    ).agg(F.count(F.lit(1)).alias("patents"))
+    all_patents = F.max(F.when(F.col("class_id").isNull(), F.col("patents"))).over(Window.partitionBy("term"))
+    in_class = counted.withColumn("all_patents", all_patents).where("class_id is not null")
     sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("size"))
     total = classes.agg(F.count(F.lit(1)).alias("total"))
     share = F.col("patents") / F.col("size")
     scored = (
-        in_class.join(everywhere, "term").join(sizes.join(F.broadcast(total)), "class_id")
+        in_class.join(sizes.join(F.broadcast(total)), "class_id")
         .select("class_id", "term", "patents", (share * F.log(F.col("total") / F.col("all_patents"))).alias("score"))
         .where("score > 0")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patentlake.plans import analytics, networks, outputs
+from patentlake.plans import analytics, networks, outputs, recommendations
 from tests.conftest import data_dir
 
 
@@ -56,3 +56,8 @@ def test_classification_rows_are_deduplicated_before_their_shuffle(spark, root):
     exchange = max(i for i, line in enumerate(above_scan) if "Exchange" in line)
     between = "\n".join(plan[exchange + 1:scan])
     assert "HashAggregate" in between, "no map-side de-duplication below the shuffle"
+
+
+def test_texts_are_cut_into_terms_once(spark, root):
+    plan = _plan(recommendations.class_distinctive_terms(spark, root))
+    assert plan.count("ArrowEvalPython") == 1
