@@ -141,18 +141,16 @@ def patents_without_application(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dangling(links: DataFrame, patents: DataFrame, entities: DataFrame, key: str, table: str) -> DataFrame:
-    numbers = patents.select("patent_no")
-    no_patent = links.join(numbers, "patent_no", "left_anti").withColumn("reason", F.lit("patent"))
-    no_entity = (
-        links.join(numbers.distinct(), "patent_no", "left_semi")
-        .join(entities.select(key), key, "left_anti")
-        .withColumn("reason", F.lit("entity"))
-    )
-    return no_patent.unionByName(no_entity).select(
+    # One pass over the links: each join marks what it finds, and links with both marks are left out.
+    # Links outnumber patents, so only the patent numbers of a partition are held, not its sorted links.
+    numbers = patents.select("patent_no").distinct().withColumn("has_patent", F.lit(True))
+    known = entities.select(key).distinct().withColumn("has_entity", F.lit(True))
+    marked = links.select("patent_no", key).join(numbers.hint("shuffle_hash"), "patent_no", "left").join(known, key, "left")
+    return marked.where("has_patent is null or has_entity is null").select(
         F.lit(table).alias("link_table"),
         "patent_no",
         F.col(key).alias("entity_id"),
-        "reason",
+        F.when(F.col("has_patent").isNull(), "patent").otherwise("entity").alias("reason"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patentlake.plans import analytics, networks, outputs, recommendations
+from patentlake.plans import analytics, networks, outputs, quality, recommendations
 from tests.conftest import data_dir
 
 
@@ -58,6 +58,12 @@ def test_classification_rows_are_deduplicated_before_their_shuffle(spark, root):
     assert "HashAggregate" in between, "no map-side de-duplication below the shuffle"
 
 
+def test_dangling_links_are_found_in_one_pass_without_sorting_links(spark, root):
+    plan = _plan(quality.dangling_link_report(spark, root))
+    assert plan.count("patent_inventor.parquet") == plan.count("patent_assignee.parquet") == 1
+    assert "ShuffledHashJoin" in plan
+
+
 def test_texts_are_cut_into_terms_once(spark, root):
     plan = _plan(recommendations.class_distinctive_terms(spark, root))
     assert plan.count("ArrowEvalPython") == 1
