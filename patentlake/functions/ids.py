@@ -26,7 +26,9 @@ def _col(c: Column | str) -> Column:
 
 def normalize_number(c: Column | str) -> Column:
     """``10000000.0`` -> ``10000000``; any other value (and null) unchanged."""
-    return F.regexp_replace(_col(c), FLOAT_STYLE_NUMBER, "$1")
+    # Few numbers have a dot, and looking for one is much cheaper than matching the pattern.
+    c = _col(c)
+    return F.when(c.contains("."), F.regexp_replace(c, FLOAT_STYLE_NUMBER, "$1")).otherwise(c)
 
 
 def is_float_style_number(c: Column | str) -> Column:

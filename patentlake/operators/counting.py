@@ -23,15 +23,32 @@ def paired_counts(
     name: str = "cnts",
 ) -> DataFrame:
     """Number of ``(left row, right row)`` pairs with equal ``key`` per group columns."""
-    lw = left.groupBy(key, *left_groups).agg(F.count(F.lit(1)).alias("_pl_l"))
-    rw = right.groupBy(key, *right_groups).agg(F.count(F.lit(1)).alias("_pl_r"))
-    return (
-        lw.join(rw, key)
-        .groupBy(*left_groups, *right_groups)
-        .agg(F.sum(F.col("_pl_l") * F.col("_pl_r")).alias(name))
+    return paired_row_counts(
+        row_counts(left, key, left_groups), row_counts(right, key, right_groups), key, left_groups, right_groups, name
     )
 
 
+def row_counts(df: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
+    """One side of :func:`paired_row_counts`: rows per ``key`` and group columns, as ``_pl_rows``."""
+    return df.groupBy(key, *groups).agg(F.count(F.lit(1)).alias("_pl_rows"))
+
+
+def paired_row_counts(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_groups: Sequence[str],
+    right_groups: Sequence[str],
+    name: str = "cnts",
+) -> DataFrame:
+    """:func:`paired_counts` of two sides that are counted already, so that several pairings can share them.
+
+    Sides that are partitioned by ``key`` and persisted are joined without a shuffle.
+    """
+    pairs = left.withColumnRenamed("_pl_rows", "_pl_l").join(right.withColumnRenamed("_pl_rows", "_pl_r"), key)
+    return pairs.groupBy(*left_groups, *right_groups).agg(F.sum(F.col("_pl_l") * F.col("_pl_r")).alias(name))
+
+
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "counts") -> DataFrame:
     """Rows per key; rows with a null key form no group."""
     present = df

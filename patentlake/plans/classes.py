@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentlake.functions.ids import normalize_number
-from patentlake.operators.counting import paired_counts
+from patentlake.operators.counting import paired_row_counts, row_counts
 from patentlake.operators.ranking import top_k_per_group
 
 LEVEL_CODE_COLUMN = {3: "subsection_id", 4: "group_id"}
@@ -91,17 +91,22 @@ def build_patent_info_top5(class_patents: DataFrame, by: str) -> DataFrame:
     return ranked.select(*PATENT_TOP5_COLUMNS)
 
 
+def rows_by_patent(df: DataFrame, *groups: str) -> DataFrame:
+    """Rows per patent and group, kept together by patent for the counts of pairs below."""
+    return row_counts(df, "pid", groups).repartition("pid")
+
+
 def class_members(class_patents: DataFrame) -> DataFrame:
-    """``pid, class_id, class`` rows of the per-class patent table."""
-    return class_patents.select("pid", "class_id", "class")
+    """Rows of the per-class patent table per patent and class."""
+    return rows_by_patent(class_patents, "class_id", "class")
 
 
-def build_assignee_counts(class_patents: DataFrame, assignee_links: DataFrame) -> DataFrame:
-    """Pairs of class rows and assignee links per ``class_id, class, asg_id`` (no names)."""
-    return paired_counts(
-        class_members(class_patents), assignee_links.select("pid", "asg_id"), "pid",
-        ["class_id", "class"], ["asg_id"],
-    )
+def build_class_counts(class_members: DataFrame, entity_rows: DataFrame, entity: str) -> DataFrame:
+    """Pairs of class rows and entity rows of one patent: ``class_id, class, <entity>, cnts`` (no names).
+
+    Both sides come from :func:`rows_by_patent`.  For countries, ``''`` is a country.
+    """
+    return paired_row_counts(class_members, entity_rows, "pid", ["class_id", "class"], [entity])
 
 
 def name_assignee_counts(counts: DataFrame, clean_assignee: DataFrame) -> DataFrame:
@@ -110,31 +115,12 @@ def name_assignee_counts(counts: DataFrame, clean_assignee: DataFrame) -> DataFr
     )
 
 
-def build_inventor_counts(class_patents: DataFrame, inventor_links: DataFrame) -> DataFrame:
-    """Pairs of class rows and inventor links per ``class_id, class, inv_id`` (no names)."""
-    return paired_counts(
-        class_members(class_patents), inventor_links.select("pid", "inv_id"), "pid",
-        ["class_id", "class"], ["inv_id"],
-    )
-
-
 def name_inventor_counts(counts: DataFrame, clean_inventor: DataFrame) -> DataFrame:
     return counts.join(
         clean_inventor.select("inv_id", "name_first", "name_last"), "inv_id"
     ).select("class_id", "class", "inv_id", "name_first", "name_last", "cnts")
 
 
-def build_country_counts(class_patents: DataFrame, patent_extra_info: DataFrame) -> DataFrame:
-    """Pairs of class rows and first-inventor rows per country; ``''`` is a country."""
-    return paired_counts(
-        class_members(class_patents),
-        patent_extra_info.select("pid", "patent_first_inv_country"),
-        "pid",
-        ["class_id", "class"],
-        ["patent_first_inv_country"],
-    ).select("class_id", "class", "patent_first_inv_country", "cnts")
-
-
 def top5_by_count(counts: DataFrame, tie_column: str) -> DataFrame:
     """The five rows with most ``cnts`` per class; ties go to the smaller ``tie_column``."""
     return top_k_per_group(

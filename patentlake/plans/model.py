@@ -73,20 +73,24 @@ READS = {
     "patent_inventor": ["inventor_links"],
     "patent_extra_info": ["patent_utility"],
     "patent_cpc": ["patent_utility"],
+    "assignee_rows": ["assignee_links"],
+    "inventor_rows": ["inventor_links"],
+    "country_rows": ["patent_extra_info"],
 }
 for _level in (3, 4):
-    _patents = f"class_patents{_level}"
+    _patents, _members = f"class_patents{_level}", f"class_members{_level}"
     READS |= {
         f"patent_cpc{_level}": ["patent_cpc"],
         _patents: ["patent_utility", f"patent_cpc{_level}"],
+        _members: [_patents],
         f"cpc{_level}_patent_info": [_patents],
         f"cpc{_level}_patent_info_grant_date_top5": [_patents],
         f"cpc{_level}_patent_info_citation_top5": [_patents],
     }
-    for _kind, _links in (("assignee", "assignee_links"), ("inventor", "inventor_links"), ("country", "patent_extra_info")):
+    for _kind in ("assignee", "inventor", "country"):
         _counts = f"{_kind}_counts{_level}"
         READS |= {
-            _counts: [_patents, _links],
+            _counts: [_members, f"{_kind}_rows"],
             f"cpc{_level}_{_kind}_cnts": [_counts],
             f"cpc{_level}_{_kind}_cnts_top5": [_counts],
         }
@@ -223,22 +227,39 @@ class PatentTables:
             lambda: classes.build_class_patents(self.patent_utility, self.patent_cpc_level(level)),
         )
 
+    def class_members(self, level: int) -> DataFrame:
+        return self._memo(f"class_members{level}", lambda: classes.class_members(self.class_patents(level)))
+
+    @cached_property
+    def assignee_rows(self) -> DataFrame:
+        return classes.rows_by_patent(self.assignee_links, "asg_id")
+
+    @cached_property
+    def inventor_rows(self) -> DataFrame:
+        return classes.rows_by_patent(self.inventor_links, "inv_id")
+
+    @cached_property
+    def country_rows(self) -> DataFrame:
+        return classes.rows_by_patent(self.patent_extra_info, "patent_first_inv_country")
+
     def assignee_counts(self, level: int) -> DataFrame:
         return self._memo(
             f"assignee_counts{level}",
-            lambda: classes.build_assignee_counts(self.class_patents(level), self.assignee_links),
+            lambda: classes.build_class_counts(self.class_members(level), self.assignee_rows, "asg_id"),
         )
 
     def inventor_counts(self, level: int) -> DataFrame:
         return self._memo(
             f"inventor_counts{level}",
-            lambda: classes.build_inventor_counts(self.class_patents(level), self.inventor_links),
+            lambda: classes.build_class_counts(self.class_members(level), self.inventor_rows, "inv_id"),
         )
 
     def country_counts(self, level: int) -> DataFrame:
         return self._memo(
             f"country_counts{level}",
-            lambda: classes.build_country_counts(self.class_patents(level), self.patent_extra_info),
+            lambda: classes.build_class_counts(
+                self.class_members(level), self.country_rows, "patent_first_inv_country"
+            ),
         )
 
     def _memo(self, key: str, make) -> DataFrame:
@@ -250,9 +271,9 @@ class PatentTables:
     def table(self, name: str) -> DataFrame:
         """An output as it is computed, or one of the tables behind the outputs."""
         kind, level = name[:-1], name[-1:]
-        if kind in ("class_patents", "assignee_counts", "inventor_counts", "country_counts"):
+        if kind in ("class_patents", "class_members", "assignee_counts", "inventor_counts", "country_counts"):
             return getattr(self, kind)(int(level))
-        return getattr(self, name) if name in ("assignee_links", "inventor_links") else self.output(name)
+        return self.output(name) if name in OUTPUT_NAMES else getattr(self, name)
 
     # ----- public outputs ---------------------------------------------------------------
     def patent_info(self, level: int) -> DataFrame:

@@ -115,6 +115,11 @@ def test_shared_tables_are_those_that_requested_outputs_read():
     assert flat.index("patent_utility") < flat.index("patent_cpc") < flat.index("class_patents4")
 
 
+def test_rows_per_patent_are_counted_once_for_all_class_counts():
+    shared = {name for layer in shared_tables(OUTPUT_NAMES) for name in layer}
+    assert {"class_members3", "class_members4", "assignee_rows", "inventor_rows", "country_rows"} <= shared
+
+
 def test_kept_rows_are_numbered_in_their_order(spark):
     kept = spark.range(0, 1000, 3).select((F.col("id") * 7).alias(ROW)).repartition(5)
     found = renumbered(kept.withColumn("was", F.col(ROW)), block_rows=100).collect()
